@@ -1,18 +1,33 @@
 """Ready-to-run reports and jobs over a folder of offer tables.
 
 Each function takes a SparkSession and the folder holding ``offers_raw.parquet`` (and, where
-needed, ``offer_pages``, ``collection_runs`` and ``communes``), and returns a DataFrame. Jobs
-that write outputs put them in a fresh folder under the session's ``spark.checkpoint.dir``
-and return what they read back or report.
+needed, ``offer_pages``, ``collection_runs`` and ``communes``), and returns a DataFrame.
+Jobs that write put their outputs in a fresh folder under the session's
+``spark.checkpoint.dir`` and return what they read back or report.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import kpis, model
+from offerlens.operators import collection, fields, insights, kpis, model, quality
+from offerlens.operators import pages as page_ops
 from offerlens.operators.clean import clean_offers as _clean_offers
-from offerlens.sources.tables import offers_raw
+from offerlens.operators.dedup import dedup_offers as _dedup
+from offerlens.plans import stages
+from offerlens.session import fresh_dir
+from offerlens.sources import files
+from offerlens.sources.tables import collection_runs, communes, offer_pages, offers_raw, table_path
+
+
+# --------------------------------------------------------------------------- tables
+
+
+def dedup_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-arrived row of each offer id, all raw columns."""
+    return _dedup(offers_raw(spark, tables_dir))
 
 
 def clean_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,10 +45,105 @@ def fact_offer_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.fact_offer_skills(clean_offers(spark, tables_dir))
 
 
+def _facts_and_skills(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    clean = clean_offers(spark, tables_dir)
+    return model.fact_offers(clean), model.fact_offer_skills(clean)
+
+
+def export_fact_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.export_fact_offers(fact_offers(spark, tables_dir))
+
+
+def export_fact_offer_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.export_fact_offer_skills(fact_offer_skills(spark, tables_dir))
+
+
+def offers_by_skill(spark: SparkSession, tables_dir: str, skills=("spark",)) -> DataFrame:
+    facts, skill_rows = _facts_and_skills(spark, tables_dir)
+    return model.offers_by_skill(facts, skill_rows, skills)
+
+
+def skills_by_offer_filter(spark: SparkSession, tables_dir: str, condition=None) -> DataFrame:
+    facts, skill_rows = _facts_and_skills(spark, tables_dir)
+    return model.skills_by_offer_filter(facts, skill_rows, condition)
+
+
+# --------------------------------------------------------------------------- field rules
+
+
+def project_offer_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.project_offer_fields(offers_raw(spark, tables_dir))
+
+
+def extract_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.extract_company(offers_raw(spark, tables_dir))
+
+
+def extract_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.extract_location(offers_raw(spark, tables_dir))
+
+
+def normalize_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.normalize_contract(offers_raw(spark, tables_dir))
+
+
+def clean_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.clean_city(offers_raw(spark, tables_dir))
+
+
+def extract_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.extract_department(offers_raw(spark, tables_dir))
+
+
+def extract_department_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.extract_department(offers_raw(spark, tables_dir), strict=True)
+
+
+def resolve_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.resolve_department(offers_raw(spark, tables_dir))
+
+
+def parse_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.parse_salary(offers_raw(spark, tables_dir))
+
+
+def parse_salary_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.parse_salary(offers_raw(spark, tables_dir), strict=True)
+
+
+def extract_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.extract_skills(offers_raw(spark, tables_dir))
+
+
+def extract_skills_word_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.extract_skills(offers_raw(spark, tables_dir), bounded=True)
+
+
+def detect_remote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.detect_remote(offers_raw(spark, tables_dir))
+
+
+def parse_creation_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.parse_creation_date(offers_raw(spark, tables_dir))
+
+
+def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.calendar_features(offers_raw(spark, tables_dir))
+
+
+def search_offers(spark: SparkSession, tables_dir: str, keywords: str = "Python SQL") -> DataFrame:
+    from offerlens.operators.search import search_offers as _search
+
+    return _search(clean_offers(spark, tables_dir), keywords)
+
+
+# --------------------------------------------------------------------------- indicators
+
+
 def kpi_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 20 skills by offers, with their share of all offers."""
-    clean = clean_offers(spark, tables_dir)
-    return kpis.kpi_top_skills(model.fact_offers(clean), model.fact_offer_skills(clean))
+    facts, skill_rows = _facts_and_skills(spark, tables_dir)
+    return kpis.kpi_top_skills(facts, skill_rows)
 
 
 def kpi_salary_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +164,215 @@ def kpi_contract_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpi_top_cities(fact_offers(spark, tables_dir))
+
+
+def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.ingest_summary(offers_raw(spark, tables_dir))
+
+
+def clean_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.clean_summary(clean_offers(spark, tables_dir))
+
+
+def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.model_summary(fact_offers(spark, tables_dir))
+
+
+def kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.kpi_cards(fact_offers(spark, tables_dir))
+
+
+def salary_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.salary_by_role(fact_offers(spark, tables_dir))
+
+
+def offers_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.offers_map(fact_offers(spark, tables_dir))
+
+
+def remote_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.remote_premium(fact_offers(spark, tables_dir))
+
+
+def top_regional_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.top_regional_markets(fact_offers(spark, tables_dir))
+
+
+def idf_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.idf_share(fact_offers(spark, tables_dir))
+
+
+def weekly_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.weekly_peak(fact_offers(spark, tables_dir))
+
+
+def data_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.data_coverage(fact_offers(spark, tables_dir))
+
+
+def remote_share_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.remote_share_weekly(fact_offers(spark, tables_dir))
+
+
+def weekly_trend_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.weekly_trend_rolling(fact_offers(spark, tables_dir))
+
+
+def salary_quartiles_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.salary_quartiles_by_department(fact_offers(spark, tables_dir))
+
+
+def experience_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.experience_breakdown(clean_offers(spark, tables_dir))
+
+
+def salary_label_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.salary_label_kinds(clean_offers(spark, tables_dir))
+
+
+def salary_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.salary_histogram(fact_offers(spark, tables_dir))
+
+
+def salary_by_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.salary_by_skill(fact_offers(spark, tables_dir))
+
+
+def skill_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.skill_weekly_trend(fact_offers(spark, tables_dir))
+
+
+def department_skill_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.department_skill_matrix(fact_offer_skills(spark, tables_dir))
+
+
+def top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.top_companies(fact_offers(spark, tables_dir))
+
+
+def contract_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.contract_by_department(fact_offers(spark, tables_dir))
+
+
+def company_skill_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts, skill_rows = _facts_and_skills(spark, tables_dir)
+    return insights.company_skill_profile(facts, skill_rows)
+
+
+def skill_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.skill_cooccurrence(clean_offers(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- raw-table checks
+
+
+def raw_field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.raw_field_completeness(offers_raw(spark, tables_dir))
+
+
+def latest_offer_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.latest_offer_version(offers_raw(spark, tables_dir))
+
+
+def commune_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.commune_enrichment(offers_raw(spark, tables_dir), communes(spark, tables_dir))
+
+
+def location_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.location_consistency(offers_raw(spark, tables_dir), communes(spark, tables_dir))
+
+
+def daily_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collection.daily_arrivals(offers_raw(spark, tables_dir))
+
+
+def arrival_lag_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collection.arrival_lag_by_week(offers_raw(spark, tables_dir))
+
+
+def run_collection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collection.run_collection_report(
+        collection_runs(spark, tables_dir), offers_raw(spark, tables_dir), offer_pages(spark, tables_dir)
+    )
+
+
+def resume_incomplete_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collection.resume_incomplete_runs(collection_runs(spark, tables_dir), offer_pages(spark, tables_dir))
+
+
+def search_term_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collection.search_term_overlap(offers_raw(spark, tables_dir), collection_runs(spark, tables_dir))
+
+
+def repost_rate_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collection.repost_rate_by_company(offers_raw(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- pages and stages
+
+
+def ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fresh_dir(spark, "ingest_pages")  # makes sure a checkpoint folder exists
+    return page_ops.ingest_pages(offer_pages(spark, tables_dir))
+
+
+def collect_pages_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = fresh_dir(spark, "collect_pages_to_raw")
+    return stages.collect_pages_to_raw(spark, offer_pages(spark, tables_dir), os.path.join(target, "raw"))
+
+
+def raw_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = os.path.join(fresh_dir(spark, "raw_parquet_roundtrip"), "raw")
+    files.write_raw(_dedup(offers_raw(spark, tables_dir)), target)
+    return files.read_raw(spark, target)
+
+
+def clean_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = os.path.join(fresh_dir(spark, "clean_parquet_roundtrip"), "clean")
+    files.write_clean(clean_offers(spark, tables_dir), target)
+    return files.read_clean(spark, target)
+
+
+def clean_raw_to_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = os.path.join(fresh_dir(spark, "clean_raw_to_offers"), "clean")
+    return stages.clean_raw_to_offers(spark, table_path(tables_dir, "offers_raw"), target).clean
+
+
+def validate_and_quarantine_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = fresh_dir(spark, "validate_and_quarantine_offers")
+    return stages.validate_and_quarantine(
+        offers_raw(spark, tables_dir), os.path.join(target, "valid"), os.path.join(target, "quarantine")
+    )
+
+
+def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = fresh_dir(spark, "publish_tables")
+    return stages.publish_tables(spark, clean_offers(spark, tables_dir), target)
+
+
+def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = fresh_dir(spark, "csv_export")
+    stages.publish_tables(spark, clean_offers(spark, tables_dir), os.path.join(target, "tables"))
+    return stages.csv_export(spark, stages.export_tables(spark), os.path.join(target, "exports"))
+
+
+def model_and_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = fresh_dir(spark, "model_and_export")
+    clean_path = os.path.join(target, "clean")
+    files.write_clean(clean_offers(spark, tables_dir), clean_path)
+    return stages.model_and_export(spark, clean_path, os.path.join(target, "out"))
+
+
+def _raw_table(spark: SparkSession, tables_dir: str, purpose: str) -> stages.RawTable:
+    return stages.RawTable((table_path(tables_dir, "offers_raw"),), os.path.join(fresh_dir(spark, purpose), "increments"))
+
+
+def incremental_raw_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = _raw_table(spark, tables_dir, "incremental_raw_merge")
+    return stages.incremental_raw_merge(spark, table, offer_pages(spark, tables_dir))
+
+
+def run_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = _raw_table(spark, tables_dir, "run_all_stages")
+    folder = os.path.dirname(table.increments)
+    return stages.run_all_stages(spark, table, offer_pages(spark, tables_dir), folder)
