@@ -376,3 +376,96 @@ def run_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = _raw_table(spark, tables_dir, "run_all_stages")
     folder = os.path.dirname(table.increments)
     return stages.run_all_stages(spark, table, offer_pages(spark, tables_dir), folder)
+
+
+# --------------------------------------------------------------------------- streams
+
+
+def _stream_folder(spark: SparkSession, purpose: str) -> str:
+    return fresh_dir(spark, purpose)
+
+
+def stream_dedup_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw offers read as a file stream, first arrivals forwarded exactly once."""
+    from offerlens.schemas import RAW
+    from offerlens.streaming.arrivals import read_sink, start_offer_stream
+
+    folder = _stream_folder(spark, "stream_dedup_offers")
+    query = start_offer_stream(spark, tables_dir, f"{folder}/offers", f"{folder}/checkpoint", "offers_raw.parquet")
+    query.awaitTermination()
+    return read_sink(spark, f"{folder}/offers", RAW)
+
+
+def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages read as a file stream into the raw offer table, each id once."""
+    from offerlens.streaming.arrivals import PAGE_OFFER_SCHEMA, read_sink, start_page_stream
+
+    folder = _stream_folder(spark, "stream_ingest_pages")
+    query = start_page_stream(spark, tables_dir, f"{folder}/offers", f"{folder}/checkpoint", "offer_pages.parquet")
+    query.awaitTermination()
+    return read_sink(spark, f"{folder}/offers", PAGE_OFFER_SCHEMA)
+
+
+def stream_skill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running offers per skill over the raw offer stream."""
+    from offerlens.streaming.counts import run_count_stream, skill_totals
+
+    paths = run_count_stream(spark, tables_dir, _stream_folder(spark, "stream_skill_counts"), "offers_raw.parquet")
+    return skill_totals(spark, paths["skills"])
+
+
+def stream_weekly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running offers per ISO creation week over the raw offer stream."""
+    from offerlens.streaming.counts import run_count_stream, week_totals
+
+    paths = run_count_stream(spark, tables_dir, _stream_folder(spark, "stream_weekly_counts"), "offers_raw.parquet")
+    return week_totals(spark, paths["weeks"])
+
+
+# --------------------------------------------------------------------------- linkage, sketches, learning
+
+
+def repost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerlens.operators.linkage import repost_clusters as _clusters
+
+    fresh_dir(spark, "repost_clusters")
+    return _clusters(clean_offers(spark, tables_dir))
+
+
+def near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerlens.operators.linkage import near_duplicate_descriptions as _near
+
+    fresh_dir(spark, "near_duplicate_descriptions")
+    return _near(clean_offers(spark, tables_dir))
+
+
+def approx_distinct_companies_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerlens.operators.sketches import approx_distinct_companies_by_department as _f
+
+    return _f(fact_offers(spark, tables_dir))
+
+
+def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerlens.operators.sketches import approx_salary_quantiles as _f
+
+    return _f(fact_offers(spark, tables_dir))
+
+
+def approx_top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerlens.operators.sketches import approx_top_companies as _f
+
+    return _f(fact_offers(spark, tables_dir))
+
+
+def salary_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerlens.operators.learning import salary_estimate as _f
+
+    fresh_dir(spark, "salary_estimate")
+    return _f(clean_offers(spark, tables_dir))
+
+
+def offer_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerlens.operators.learning import offer_topic_clusters as _f
+
+    fresh_dir(spark, "offer_topic_clusters")
+    return _f(clean_offers(spark, tables_dir))
