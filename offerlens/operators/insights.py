@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.text import ustrip
+from offerlens.operators.model import explode_skills
 from offerlens.operators.stats import count_true, pct, rounded_median, rows
 from offerlens.vocabulary import IDF_DEPARTMENTS
 
@@ -203,7 +204,7 @@ def salary_histogram(facts: DataFrame, band: float = 5000.0) -> DataFrame:
 
 
 def _skill_rows(facts: DataFrame, *cols: str) -> DataFrame:
-    return facts.filter(F.col("id").isNotNull()).select(*cols, F.explode("skills").alias("skill"))
+    return explode_skills(facts.filter(F.col("id").isNotNull()), *cols)
 
 
 def salary_by_skill(facts: DataFrame) -> DataFrame:
@@ -296,7 +297,7 @@ def skill_cooccurrence(clean: DataFrame) -> DataFrame:
             lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")),
         ),
     ))
-    exploded = clean.filter(F.size("skills") >= 2).select(F.explode(pairs).alias("p"))
+    exploded = clean.select(F.explode_outer(pairs).alias("p")).filter(F.col("p").isNotNull())
     return exploded.groupBy(F.col("p.skill_a").alias("skill_a"), F.col("p.skill_b").alias("skill_b")).agg(
         rows().alias("nb_offres")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.text import ustrip
+from offerlens.operators.model import explode_skills
 from offerlens.vocabulary import SALARY_MAX_ANNUAL, SALARY_MIN_ANNUAL, SKILLS
 
 # Back-off levels of the salary model, most specific first.
@@ -64,7 +65,7 @@ def fit_salary_model(
         )
     model["global"] = labelled.agg(F.median("salary_median").alias("m_global"))
     base = _base_prediction(labelled, model, levels)
-    residuals = base.select(F.explode("skills").alias("skill"), (F.col("salary_median") - F.col("_base")).alias("r"))
+    residuals = explode_skills(base.withColumn("r", F.col("salary_median") - F.col("_base")), "r")
     model["skills"] = (
         residuals.groupBy("skill")
         .agg(F.median("r").alias("adj"), F.count(F.lit(1)).alias("n"))
@@ -89,7 +90,7 @@ def predict_salary(features: DataFrame, model: dict[str, DataFrame],
     """``id, predicted_salary`` for every offer, within the accepted annual salary range."""
     base = _base_prediction(features, model, levels)
     adj = (
-        base.select("id", F.explode("skills").alias("skill"))
+        explode_skills(base, "id")
         .join(model["skills"], "skill")
         .groupBy("id")
         .agg(F.avg("adj").alias("_adj"))
@@ -137,7 +138,7 @@ def offer_topic_clusters(clean: DataFrame, k: int = 6, seed: int = 11, vocabular
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
     assigned = model.transform(data).select("id", "skills", "skills_count", "cluster")
     fam = F.create_map(*[x for name, terms in PROFILE_FAMILIES.items() for t in terms for x in (F.lit(t), F.lit(name))])
-    family_rows = assigned.select("cluster", F.explode("skills").alias("skill")).select(
+    family_rows = explode_skills(assigned, "cluster").select(
         "cluster", F.coalesce(fam[F.col("skill")], F.lit("other")).alias("family")
     )
     per = family_rows.groupBy("cluster", "family").agg(F.count(F.lit(1)).alias("n"))

@@ -63,51 +63,85 @@ def repost_clusters(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
     return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "cluster_size")
 
 
-def _shingles(text, width: int = 5):
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+def words_of(text):
+    """Maximal runs of Unicode letters and digits in the lower-cased text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def shingle_hashes(words, width: int = 5):
+    """Sorted distinct 64-bit hashes of the runs of ``width`` consecutive words.
+
+    ``words`` must be a column of an earlier projection (see :func:`words_of`): expressions
+    inside an array lambda are evaluated once per element, so an inlined tokenizer would be
+    re-run for every shingle. Each shingle is hashed from its words directly (no shingle
+    strings are built). Fewer than ``width`` words give null.
+    """
     n = F.size(words)
-    starts = F.sequence(F.lit(1), F.greatest(n - F.lit(width - 1), F.lit(1)))
-    sh = F.transform(starts, lambda i: F.array_join(F.slice(words, i, width), " "))
-    return F.when(n >= width, F.array_sort(F.array_distinct(sh)))
+    starts = F.sequence(F.lit(0), F.greatest(n - F.lit(width), F.lit(0)))
+    hashed = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + F.lit(j)) for j in range(width)]))
+    return F.when(n >= width, F.array_sort(F.array_distinct(hashed)))
 
 
 def near_duplicate_descriptions(
     clean: DataFrame,
     width: int = 5,
     min_similarity: float = 0.8,
-    hash_tables: int = 8,
-    features: int = 1 << 22,
+    bands: int = 20,
+    rows_per_band: int = 5,
     seed: int = 7,
 ) -> DataFrame:
-    """Pairs of offers (id_a < id_b) whose description shingle sets have Jaccard similarity
-    of at least ``min_similarity``, with that similarity.
-
-    Offers with identical shingle sets are collapsed to one set first, so LSH buckets hold
-    distinct texts only; pairs inside a set have similarity 1. Candidates come from
-    ``MinHashLSH`` (``hash_tables`` OR-ed min-hashes: a pair at similarity 0.9 is missed
-    with probability ``0.1 ** hash_tables``) and are confirmed with the exact Jaccard
-    distance of the hashed shingle sets.
+    """Pairs of offers (id_a < id_b) whose description shingle sets have a Jaccard
+    similarity of at least ``min_similarity``, with that similarity.
+
+    Offers with identical shingle sets are collapsed first, so the hashing works on distinct
+    texts; pairs inside such a set have similarity 1. MinHash signatures
+    (``bands * rows_per_band`` functions, computed by ``MinHashLSH``) are cut into bands; two
+    texts become candidates when all min-hashes of some band agree, which happens with
+    probability ``1 - (1 - s ** rows_per_band) ** bands`` at similarity ``s`` (a pair at 0.9 is
+    missed with probability about 2e-8 by default, a pair at 0.3 becomes a candidate with
+    probability about 0.05). Candidates are confirmed with the exact Jaccard similarity of
+    their shingle-hash sets.
     """
     from pyspark.ml.feature import HashingTF, MinHashLSH
+    from pyspark.ml.functions import vector_to_array
 
-    offers = clean.filter(F.col("id").isNotNull()).select("id", _shingles(F.col("description"), width).alias("sh"))
-    offers = offers.filter(F.col("sh").isNotNull()).withColumn("set_key", F.sha2(F.array_join("sh", "\n"), 256))
-    offers = offers.checkpoint(eager=True)
+    offers = (
+        clean.filter(F.col("id").isNotNull())
+        .select("id", words_of(F.col("description")).alias("words"))
+        .select("id", shingle_hashes(F.col("words"), width).alias("sh"))
+        .filter(F.col("sh").isNotNull())
+        .withColumn("set_key", F.sha2(F.col("sh").cast("string"), 256))
+        .checkpoint(eager=True)
+    )
     sets = offers.groupBy("set_key").agg(F.first("sh").alias("sh"))
-    tf = HashingTF(inputCol="sh", outputCol="features", numFeatures=features, binary=True)
-    vectors = tf.transform(sets).select("set_key", "features")
-    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=hash_tables, seed=seed).fit(vectors)
+    terms = sets.select("set_key", "sh", F.transform("sh", lambda x: x.cast("string")).alias("terms"))
+    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 30, binary=True).transform(terms)
+    k = bands * rows_per_band
+    minhash = MinHashLSH(inputCol="features", outputCol="mh", numHashTables=k, seed=seed).fit(vectors)
+    signed = minhash.transform(vectors).select(
+        "set_key", F.transform("mh", lambda v: vector_to_array(v)[0]).alias("sig")
+    )
+    band_keys = F.array(*[
+        F.xxhash64(F.lit(b), *[F.col("sig")[b * rows_per_band + j] for j in range(rows_per_band)])
+        for b in range(bands)
+    ])
+    buckets = signed.select("set_key", F.explode(band_keys).alias("bucket")).distinct()
+    a = buckets.select(F.col("set_key").alias("ka"), "bucket")
+    b = buckets.select(F.col("set_key").alias("kb"), "bucket")
+    candidates = a.join(b, "bucket").filter(F.col("ka") < F.col("kb")).select("ka", "kb").distinct()
+    sa = sets.select(F.col("set_key").alias("ka"), F.col("sh").alias("sa"))
+    sb = sets.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb"))
+    sim = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
     near = (
-        lsh.approxSimilarityJoin(vectors, vectors, 1.0 - min_similarity, distCol="dist")
-        .select(F.col("datasetA.set_key").alias("ka"), F.col("datasetB.set_key").alias("kb"), "dist")
-        .filter(F.col("ka") < F.col("kb"))
-        .select("ka", "kb", (F.lit(1.0) - F.col("dist")).alias("similarity"))
+        candidates.join(sa, "ka").join(sb, "kb")
+        .select("ka", "kb", sim.cast("double").alias("similarity"))
+        .filter(F.col("similarity") >= F.lit(min_similarity))
     )
     members = offers.select("id", "set_key")
-    a = members.select(F.col("id").alias("ia"), F.col("set_key").alias("ka"))
-    b = members.select(F.col("id").alias("ib"), F.col("set_key").alias("kb"))
-    across = near.join(a, "ka").join(b, "kb").select("ia", "ib", "similarity")
-    within = a.join(b, F.col("ka") == F.col("kb")).filter(F.col("ia") < F.col("ib")).select(
+    ma = members.select(F.col("id").alias("ia"), F.col("set_key").alias("ka"))
+    mb = members.select(F.col("id").alias("ib"), F.col("set_key").alias("kb"))
+    across = near.join(ma, "ka").join(mb, "kb").select("ia", "ib", "similarity")
+    within = ma.join(mb, F.col("ka") == F.col("kb")).filter(F.col("ia") < F.col("ib")).select(
         "ia", "ib", F.lit(1.0).alias("similarity")
     )
     pairs = across.unionByName(within)

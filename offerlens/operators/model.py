@@ -21,15 +21,20 @@ def fact_offers(clean: DataFrame) -> DataFrame:
     return clean.select(*FACT_OFFER_COLUMNS)
 
 
-def fact_offer_skills(clean: DataFrame) -> DataFrame:
-    """One row per offer and skill; offers without skills give no rows.
+def explode_skills(df: DataFrame, *cols: str) -> DataFrame:
+    """``cols`` plus one ``skill`` row per element of ``skills``; empty lists give no rows.
 
-    ``explode`` (not ``explode_outer``) drops empty lists, and the optimizer infers the
-    non-empty filter before the generator.
+    With a plain ``explode`` the optimizer infers a ``size(skills) > 0`` filter and pushes it
+    below the projection that computes ``skills``, where it is evaluated a second time with
+    the 30 substring tests inlined. ``explode_outer`` followed by a filter on the generated
+    column keeps the skill list computed once.
     """
-    return clean.select(
-        *[c for c in FACT_SKILL_COLUMNS if c != "skill"], F.explode("skills").alias("skill")
-    )
+    return df.select(*cols, F.explode_outer("skills").alias("skill")).filter(F.col("skill").isNotNull())
+
+
+def fact_offer_skills(clean: DataFrame) -> DataFrame:
+    """One row per offer and skill; offers without skills give no rows."""
+    return explode_skills(clean, *[c for c in FACT_SKILL_COLUMNS if c != "skill"])
 
 
 def export_fact_offers(facts: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ WEEK_COUNTS = T.StructType([
 def skill_counts_of(new_offers: DataFrame) -> DataFrame:
     skills = skills_found(F.lower(F.col("description")))
     return (
-        new_offers.select(F.explode(skills).alias("skill"))
+        new_offers.select(F.explode_outer(skills).alias("skill")).filter(F.col("skill").isNotNull())
         .groupBy("skill").agg(F.count(F.lit(1)).cast("long").alias("nb_offres"))
     )
 
