@@ -11,14 +11,13 @@ from offerlens.functions.text import ustrip
 from offerlens.operators.model import explode_skills
 from offerlens.vocabulary import SALARY_MAX_ANNUAL, SALARY_MIN_ANNUAL, SKILLS
 
-# Back-off levels of the salary model, most specific first.
+# Refinement levels of the salary model, from coarse to fine.
 SALARY_LEVELS: tuple[tuple[str, ...], ...] = (
-    ("role", "experience_required", "department"),
+    ("experience_required",),
+    ("role",),
     ("role", "experience_required"),
     ("role", "contract_type"),
-    ("role",),
-    ("experience_required", "contract_type"),
-    ("experience_required",),
+    ("role", "experience_required", "department"),
 )
 
 
@@ -44,27 +43,25 @@ def salary_features(clean: DataFrame) -> DataFrame:
 def fit_salary_model(
     train: DataFrame,
     levels: Sequence[Sequence[str]] = SALARY_LEVELS,
-    min_support: int = 5,
+    prior: float = 4.0,
     skill_support: int = 30,
-) -> dict[str, DataFrame]:
-    """Median salary per feature group at each back-off level, plus per-skill corrections.
-
-    The median minimises absolute error and ignores the few misparsed extreme labels. A
-    group is used only with at least ``min_support`` labelled offers. Skill corrections are
-    the median residual of offers listing the skill, kept for skills with at least
-    ``skill_support`` labelled offers.
+) -> dict:
+    """Fit a hierarchical median model of the annual salary.
+
+    The estimate starts at the overall median and is refined level by level: a group of
+    ``n`` labelled offers with median ``m`` moves the estimate ``e`` of its offers to
+    ``(n * m + prior * e) / (n + prior)``, so small groups move it little. Medians resist
+    the few misparsed extreme labels. Each level is one grouped aggregation of the labelled
+    offers; nothing is collected to the driver but the overall median.
     """
     labelled = train.filter(F.col("salary_median").isNotNull())
-    model: dict[str, DataFrame] = {}
+    model: dict = {"levels": [tuple(k) for k in levels], "prior": prior}
+    model["global"] = labelled.agg(F.median("salary_median").alias("m_global"))
     for i, keys in enumerate(levels):
-        model[f"level{i}"] = (
-            labelled.groupBy(*keys)
-            .agg(F.median("salary_median").alias(f"m{i}"), F.count(F.lit(1)).alias(f"n{i}"))
-            .filter(F.col(f"n{i}") >= min_support)
-            .drop(f"n{i}")
+        model[f"level{i}"] = labelled.groupBy(*keys).agg(
+            F.median("salary_median").alias(f"m{i}"), F.count(F.lit(1)).alias(f"n{i}")
         )
-    model["global"] = labelled.agg(F.median("salary_median").alias("m_global"))
-    base = _base_prediction(labelled, model, levels)
+    base = _base_prediction(labelled, model)
     residuals = explode_skills(base.withColumn("r", F.col("salary_median") - F.col("_base")), "r")
     model["skills"] = (
         residuals.groupBy("skill")
@@ -75,26 +72,24 @@ def fit_salary_model(
     return model
 
 
-def _base_prediction(df: DataFrame, model: dict[str, DataFrame], levels: Sequence[Sequence[str]]) -> DataFrame:
-    out = df
-    for i, keys in enumerate(levels):
-        out = out.join(model[f"level{i}"], list(keys), "left")
+def _base_prediction(df: DataFrame, model: dict) -> DataFrame:
     centre = (SALARY_MIN_ANNUAL + SALARY_MAX_ANNUAL) / 2
-    out = out.crossJoin(F.broadcast(model["global"]))
-    chain = [F.col(f"m{i}") for i in range(len(levels))] + [F.col("m_global"), F.lit(centre)]
-    return out.withColumn("_base", F.coalesce(*chain)).drop(*[f"m{i}" for i in range(len(levels))], "m_global")
+    out = df.crossJoin(F.broadcast(model["global"])).withColumn(
+        "_base", F.coalesce(F.col("m_global"), F.lit(centre))
+    ).drop("m_global")
+    prior = F.lit(float(model["prior"]))
+    for i, keys in enumerate(model["levels"]):
+        out = out.join(model[f"level{i}"], list(keys), "left")
+        n = F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("double")
+        refined = (n * F.coalesce(F.col(f"m{i}"), F.lit(0.0)) + prior * F.col("_base")) / (n + prior)
+        out = out.withColumn("_base", refined).drop(f"m{i}", f"n{i}")
+    return out
 
 
-def predict_salary(features: DataFrame, model: dict[str, DataFrame],
-                   levels: Sequence[Sequence[str]] = SALARY_LEVELS) -> DataFrame:
+def predict_salary(features: DataFrame, model: dict) -> DataFrame:
     """``id, predicted_salary`` for every offer, within the accepted annual salary range."""
-    base = _base_prediction(features, model, levels)
-    adj = (
-        explode_skills(base, "id")
-        .join(model["skills"], "skill")
-        .groupBy("id")
-        .agg(F.avg("adj").alias("_adj"))
-    )
+    base = _base_prediction(features, model)
+    adj = explode_skills(base, "id").join(model["skills"], "skill").groupBy("id").agg(F.avg("adj").alias("_adj"))
     pred = base.join(adj, "id", "left").select(
         "id", (F.col("_base") + F.coalesce(F.col("_adj"), F.lit(0.0)) * F.lit(0.5)).alias("p")
     )
