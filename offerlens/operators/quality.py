@@ -22,7 +22,7 @@ CHECKED_FIELDS = (
 def _field_type(schema: T.StructType, path: str) -> T.DataType:
     dtype: T.DataType = schema
     for part in path.split("."):
-        dtype = dtype[part].dataType  # type: ignore[index]
+        dtype = dtype[part].dataType
     return dtype
 
 
