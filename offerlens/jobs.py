@@ -31,22 +31,27 @@ def dedup_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 27-column clean offers table."""
+    """The 27-column clean offers table, description included."""
+    return _clean_offers(offers_raw(spark, tables_dir), rules_before_shuffle=False)
+
+
+def _derived_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean offers for reports: the rules run before the deduplication shuffle."""
     return _clean_offers(offers_raw(spark, tables_dir))
 
 
 def fact_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The offer fact table (20 columns)."""
-    return model.fact_offers(clean_offers(spark, tables_dir))
+    return model.fact_offers(_derived_offers(spark, tables_dir))
 
 
 def fact_offer_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per offer and skill."""
-    return model.fact_offer_skills(clean_offers(spark, tables_dir))
+    return model.fact_offer_skills(_derived_offers(spark, tables_dir))
 
 
 def _facts_and_skills(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    clean = clean_offers(spark, tables_dir)
+    clean = _derived_offers(spark, tables_dir)
     return model.fact_offers(clean), model.fact_offer_skills(clean)
 
 
@@ -171,7 +176,7 @@ def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.clean_summary(clean_offers(spark, tables_dir))
+    return kpis.clean_summary(_derived_offers(spark, tables_dir))
 
 
 def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,11 +228,11 @@ def salary_quartiles_by_department(spark: SparkSession, tables_dir: str) -> Data
 
 
 def experience_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.experience_breakdown(clean_offers(spark, tables_dir))
+    return insights.experience_breakdown(_derived_offers(spark, tables_dir))
 
 
 def salary_label_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.salary_label_kinds(clean_offers(spark, tables_dir))
+    return insights.salary_label_kinds(_derived_offers(spark, tables_dir))
 
 
 def salary_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +265,7 @@ def company_skill_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skill_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.skill_cooccurrence(clean_offers(spark, tables_dir))
+    return insights.skill_cooccurrence(_derived_offers(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------- raw-table checks
@@ -461,11 +466,11 @@ def salary_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     from offerlens.operators.learning import salary_estimate as _f
 
     fresh_dir(spark, "salary_estimate")
-    return _f(clean_offers(spark, tables_dir))
+    return _f(_derived_offers(spark, tables_dir))
 
 
 def offer_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from offerlens.operators.learning import offer_topic_clusters as _f
 
     fresh_dir(spark, "offer_topic_clusters")
-    return _f(clean_offers(spark, tables_dir))
+    return _f(_derived_offers(spark, tables_dir))

@@ -172,7 +172,7 @@ def clean_raw_to_offers(spark: SparkSession, raw_path: str, clean_path: str) ->
     and its four summary counts.
     """
     raw = files.read_raw(spark, raw_path)
-    files.write_clean(clean_offers(raw), clean_path)
+    files.write_clean(clean_offers(raw, rules_before_shuffle=False), clean_path)
     stored = files.read_clean(spark, clean_path)
     return CleanResult(stored, kpis.clean_summary(stored))
 

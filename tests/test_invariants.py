@@ -79,8 +79,29 @@ def plan_text(df):
 
 def test_plan_has_no_python_and_one_shuffle(spark, small_tables):
     spark.catalog.clearCache()
-    clean = clean_offers(offers_raw(spark, small_tables))
+    clean = clean_offers(offers_raw(spark, small_tables), rules_before_shuffle=True)
     plan = plan_text(clean).split("\n\n")[0]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange") == 1
     assert "WindowGroupLimit" in plan
+
+
+def exchange_inputs(plan: str) -> list[str]:
+    blocks = plan.split("\n\n")
+    return [b for b in blocks if b.lstrip().startswith("(") and ") Exchange" in b.split("\n")[0]]
+
+
+def test_report_shuffles_carry_no_text(spark, small_tables):
+    spark.catalog.clearCache()
+    facts = model.fact_offers(clean_offers(offers_raw(spark, small_tables), rules_before_shuffle=True))
+    for report in (kpis.kpi_geo(facts), kpis.kpi_weekly_trend(facts), kpis.kpi_salary_overview(facts)):
+        exchanges = exchange_inputs(plan_text(report))
+        assert exchanges
+        assert not any("description" in e for e in exchanges)
+
+
+def test_rule_placement_gives_same_rows(raw):
+    before = clean_offers(raw, rules_before_shuffle=True).drop("description")
+    after = clean_offers(raw, rules_before_shuffle=False).drop("description")
+    cols = ["id", "city", "department", "salary_median", "skills_count", "is_remote", "year", "week"]
+    assert sorted_rows(before.select(cols)) == sorted_rows(after.select(cols))
