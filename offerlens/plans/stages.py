@@ -199,22 +199,31 @@ EXPORT_NAMES = (
 def publish_tables(spark: SparkSession, clean: DataFrame, folder: str) -> DataFrame:
     """Store the clean, offer and offer-by-skill tables and register them as named views.
 
-    The views read the stored Parquet, so SQL over them never re-runs the cleaning rules.
-    Returns ``table_name, row_count`` per table.
+    The clean table is written once; the two fact tables are derived from the stored copy,
+    so the text rules run once. The views read the stored Parquet, so SQL over them never
+    re-runs the cleaning rules. Returns ``table_name, row_count`` per table.
     """
+    clean_path = os.path.join(folder, "offers_clean")
+    clean.write.mode("overwrite").parquet(clean_path)
+    stored_clean = spark.read.parquet(clean_path)
     tables = {
-        "offers_clean": clean,
-        "fact_offers": model.fact_offers(clean),
-        "fact_offer_skills": model.fact_offer_skills(clean),
+        "offers_clean": None,
+        "fact_offers": model.fact_offers(stored_clean),
+        "fact_offer_skills": model.fact_offer_skills(stored_clean),
     }
-    counts = []
+    stored = []
     for name, df in tables.items():
         path = os.path.join(folder, name)
-        df.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        stored.createOrReplaceTempView(name)
-        counts.append((name, stored.count()))
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+        if df is not None:
+            df.write.mode("overwrite").parquet(path)
+        view = spark.read.parquet(path)
+        view.createOrReplaceTempView(name)
+        stored.append(view.select(F.lit(name).alias("table_name")))
+    counted = stored[0]
+    for more in stored[1:]:
+        counted = counted.unionByName(more)
+    counts = dict(counted.groupBy("table_name").count().collect())
+    return spark.createDataFrame([(n, int(counts.get(n, 0))) for n in tables], "table_name string, row_count long")
 
 
 def export_tables(spark: SparkSession) -> dict[str, DataFrame]:
@@ -234,13 +243,23 @@ def export_tables(spark: SparkSession) -> dict[str, DataFrame]:
 
 
 def csv_export(spark: SparkSession, results: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write each result as CSV under ``folder/<name>`` and report rows and columns read back."""
-    report = []
+    """Write each result as CSV under ``folder/<name>`` and report rows and columns read back.
+
+    The written files are read back in one CSV scan (quoted line breaks included) and the
+    records counted per export folder.
+    """
+    widths = {}
     for name, df in results.items():
-        path = os.path.join(folder, name)
-        files.write_csv(df, path, single_file=not name.startswith("export_fact"))
-        back = files.read_csv(spark, path, df.columns)
-        report.append((name, back.count(), len(df.columns)))
+        files.write_csv(df, os.path.join(folder, name), single_file=not name.startswith("export_fact"))
+        widths[name] = len(df.columns)
+    paths = [os.path.join(folder, name) for name in results]
+    counts = dict(
+        files.count_csv_records(spark, paths)
+        .groupBy(F.regexp_extract("_file", r"/([^/]+)/[^/]*$", 1).alias("export"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    report = [(name, int(counts.get(name, 0)), widths[name]) for name in results]
     return spark.createDataFrame(report, "export string, row_count long, columns long")
 
 

@@ -98,3 +98,14 @@ def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a CSV export back with every column as text (so codes such as '06' stay text)."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+
+
+def count_csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per CSV record (header excluded) of the files under ``paths``, with ``_file``.
+
+    Files are parsed whole, so a quoted field holding a line break stays one record.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.read.schema("_first string").options(**CSV_OPTIONS).option("multiLine", "true")
+    return reader.csv(paths).select(F.input_file_name().alias("_file"))
