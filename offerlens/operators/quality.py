@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from offerlens.functions.dates import parse_instant
 from offerlens.functions.text import ustrip
 from offerlens.operators.dedup import dedup_offers, first_per_key
+from offerlens.operators.fields import spread
 
 # Raw fields read by the cleaning rules, as nested paths.
 CHECKED_FIELDS = (
@@ -40,7 +41,7 @@ def raw_field_completeness(raw: DataFrame, fields=CHECKED_FIELDS) -> DataFrame:
             flags.append(F.coalesce(ustrip(c) == "", F.lit(False)).alias(f"b{i}"))
         else:
             flags.append(F.lit(False).alias(f"b{i}"))
-    per_arrival = raw.select(*flags).distinct()
+    per_arrival = spread(raw).select(*flags).distinct()
     totals = per_arrival.agg(
         F.count(F.lit(1)).cast("long").alias("total"),
         *[F.count_if(F.col(f"n{i}")).cast("long").alias(f"n{i}") for i in range(len(fields))],
