@@ -264,6 +264,14 @@ def company_skill_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.company_skill_profile(facts, skill_rows)
 
 
+def positions_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers and open positions per department and contract type."""
+    from offerlens.operators.clean import first_arrivals_with
+
+    offers = first_arrivals_with(offers_raw(spark, tables_dir), ["department", "contract_type"], ["nombrePostes"])
+    return insights.positions_by_department(offers)
+
+
 def skill_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.skill_cooccurrence(_derived_offers(spark, tables_dir))
 

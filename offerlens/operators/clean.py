@@ -123,6 +123,12 @@ def wide_input(df: DataFrame) -> bool:
     return df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism
 
 
+def first_arrivals_with(raw: DataFrame, columns: list[str], extra: list[str]) -> DataFrame:
+    """Clean ``columns`` plus raw ``extra`` columns of the first arrival of each id."""
+    derived = derive_offer_columns(raw, keep=["ingest_seq", *extra])
+    return first_per_key(derived, ["id"], [F.col("ingest_seq").asc()]).select(*columns, *extra)
+
+
 def clean_offers(raw: DataFrame, strict: bool = False, rules_before_shuffle: bool | None = None) -> DataFrame:
     """The 27-column clean offers table: first arrival per id with every field rule applied.
 

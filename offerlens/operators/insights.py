@@ -301,3 +301,18 @@ def skill_cooccurrence(clean: DataFrame) -> DataFrame:
     return exploded.groupBy(F.col("p.skill_a").alias("skill_a"), F.col("p.skill_b").alias("skill_b")).agg(
         rows().alias("nb_offres")
     )
+
+
+def positions_by_department(offers: DataFrame) -> DataFrame:
+    """Offers and open positions per non-blank department and contract type.
+
+    An offer may hire several people (``nombrePostes``); a missing count is taken as one
+    position. ``offers`` holds one row per offer with ``department``, ``contract_type`` and
+    ``nombrePostes``.
+    """
+    positions = F.coalesce(F.col("nombrePostes"), F.lit(1)).cast("long")
+    return (
+        offers.filter(F.col("department") != "")
+        .groupBy("department", "contract_type")
+        .agg(rows().alias("nb_offres"), F.sum(positions).cast("long").alias("nb_postes"))
+    )

@@ -307,6 +307,11 @@ SKILL_COOCCURRENCE = over_offer_views("""
 )
 SELECT skill_a, skill_b, count(*) AS nb_offres FROM pairs GROUP BY skill_a, skill_b""")
 
+POSITIONS_BY_DEPARTMENT = over_offer_views("""
+SELECT r.department, r.contract_type, count(*) AS nb_offres, CAST(sum(coalesce(d.nombrePostes, 1)) AS BIGINT) AS nb_postes
+FROM clean_rules r JOIN dedup_offers d ON d.ingest_seq = r.ingest_seq
+WHERE r.department <> '' GROUP BY r.department, r.contract_type""")
+
 # --------------------------------------------------------------------------- raw-table checks
 
 LATEST_OFFER_VERSION = over_offer_views("""
