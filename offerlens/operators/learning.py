@@ -52,7 +52,8 @@ def fit_salary_model(
     ``n`` labelled offers with median ``m`` moves the estimate ``e`` of its offers to
     ``(n * m + prior * e) / (n + prior)``, so small groups move it little. Medians resist
     the few misparsed extreme labels. Each level is one grouped aggregation of the labelled
-    offers; nothing is collected to the driver but the overall median.
+    offers, and the overall median is a one-row aggregate joined by broadcast; nothing is
+    collected to the driver.
     """
     labelled = train.filter(F.col("salary_median").isNotNull())
     model: dict = {"levels": [tuple(k) for k in levels], "prior": prior}

@@ -37,15 +37,20 @@ def work_dir(spark: SparkSession) -> str:
     set, so checkpoints and job outputs have a home. On a cluster the setting is required,
     because a machine-local folder is not visible to the other executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured
-    master = spark.sparkContext.master or ""
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="offerlens-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
