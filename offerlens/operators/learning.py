@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.text import ustrip
 from offerlens.operators.model import explode_skills
+from offerlens.session import work_dir
 from offerlens.vocabulary import SALARY_MAX_ANNUAL, SALARY_MIN_ANNUAL, SKILLS
 
 # Refinement levels of the salary model, from coarse to fine.
@@ -102,6 +103,7 @@ def predict_salary(features: DataFrame, model: dict) -> DataFrame:
 
 def salary_estimate(clean: DataFrame) -> DataFrame:
     """Estimate the annual salary of every offer from role, contract, experience, place and skills."""
+    work_dir(clean.sparkSession)
     features = salary_features(clean).checkpoint(eager=True)
     return predict_salary(features, fit_salary_model(features))
 
@@ -127,6 +129,7 @@ def offer_topic_clusters(clean: DataFrame, k: int = 6, seed: int = 11, vocabular
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import CountVectorizerModel
 
+    work_dir(clean.sparkSession)
     offers = clean.filter(F.col("id").isNotNull()).select("id", "skills", "skills_count")
     with_skills = offers.filter(F.col("skills_count") > 0)
     vec = CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="skills", outputCol="features", binary=True)

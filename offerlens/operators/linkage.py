@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.session import work_dir
+
 from offerlens.functions.text import ustrip
 
 
@@ -41,6 +43,7 @@ def repost_clusters(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
     holding a large share of offers is aggregated map-side, and its join back to its
     members is split by adaptive skew-join handling.
     """
+    work_dir(clean.sparkSession)
     offers = clean.filter(F.col("id").isNotNull()).select("id").distinct()
     edges = _memberships(clean).checkpoint(eager=True)
     labels = offers.select("id", F.col("id").alias("label")).checkpoint(eager=True)
@@ -105,6 +108,7 @@ def near_duplicate_descriptions(
     from pyspark.ml.feature import HashingTF, MinHashLSH
     from pyspark.ml.functions import vector_to_array
 
+    work_dir(clean.sparkSession)
     offers = (
         clean.filter(F.col("id").isNotNull())
         .select("id", words_of(F.col("description")).alias("words"))

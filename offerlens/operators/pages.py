@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.session import work_dir
+
 from offerlens.operators.dedup import first_per_key
 from offerlens.schemas import OFFER_FIELDS, PAGE_BODY
 
@@ -54,6 +56,7 @@ def page_offsets(valid_pages: DataFrame, partitions: int) -> DataFrame:
     are added through a broadcast join. The ranged keys are checkpointed so both uses see
     the same assignment of pages to ranges.
     """
+    work_dir(valid_pages.sparkSession)
     keys = valid_pages.select("source_file", "fetched_at", F.size("resultats").cast("long").alias("_n"))
     ranged = (
         keys.repartitionByRange(partitions, "fetched_at", "source_file")
