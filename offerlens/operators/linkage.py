@@ -98,16 +98,13 @@ def near_duplicate_descriptions(
 
     Offers with identical shingle sets are collapsed first, so the hashing works on distinct
     texts; pairs inside such a set have similarity 1. MinHash signatures
-    (``bands * rows_per_band`` functions, computed by ``MinHashLSH``) are cut into bands; two
+    (``bands * rows_per_band`` salted hash functions) are cut into bands; two
     texts become candidates when all min-hashes of some band agree, which happens with
     probability ``1 - (1 - s ** rows_per_band) ** bands`` at similarity ``s`` (a pair at 0.9 is
     missed with probability about 2e-8 by default, a pair at 0.3 becomes a candidate with
     probability about 0.05). Candidates are confirmed with the exact Jaccard similarity of
     their shingle-hash sets.
     """
-    from pyspark.ml.feature import HashingTF, MinHashLSH
-    from pyspark.ml.functions import vector_to_array
-
     work_dir(clean.sparkSession)
     offers = (
         clean.filter(F.col("id").isNotNull())
@@ -118,15 +115,15 @@ def near_duplicate_descriptions(
         .checkpoint(eager=True)
     )
     sets = offers.groupBy("set_key").agg(F.first("sh").alias("sh"))
-    terms = sets.select("set_key", "sh", F.transform("sh", lambda x: x.cast("string")).alias("terms"))
-    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 30, binary=True).transform(terms)
     k = bands * rows_per_band
-    minhash = MinHashLSH(inputCol="features", outputCol="mh", numHashTables=k, seed=seed).fit(vectors)
-    signed = minhash.transform(vectors).select(
-        "set_key", F.transform("mh", lambda v: vector_to_array(v)[0]).alias("sig")
+    # Min-hash j of a text is the smallest of its shingle hashes rehashed with salt j: one
+    # grouped aggregation of fixed-width minima, combined on the map side.
+    exploded = sets.select("set_key", F.explode("sh").alias("_h"))
+    signed = exploded.groupBy("set_key").agg(
+        *[F.min(F.xxhash64(F.lit(seed * 1000 + j), F.col("_h"))).alias(f"_m{j}") for j in range(k)]
     )
     band_keys = F.array(*[
-        F.xxhash64(F.lit(b), *[F.col("sig")[b * rows_per_band + j] for j in range(rows_per_band)])
+        F.xxhash64(F.lit(b), *[F.col(f"_m{b * rows_per_band + j}") for j in range(rows_per_band)])
         for b in range(bands)
     ])
     buckets = signed.select("set_key", F.explode(band_keys).alias("bucket")).distinct()
