@@ -272,6 +272,14 @@ def positions_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.positions_by_department(offers)
 
 
+def skills_by_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers per occupation code and skill, with the skill's share within the occupation."""
+    from offerlens.operators.clean import first_arrivals_with
+
+    offers = first_arrivals_with(offers_raw(spark, tables_dir), ["skills"], ["romeCode"])
+    return insights.skills_by_occupation(offers)
+
+
 def skill_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.skill_cooccurrence(_derived_offers(spark, tables_dir))
 

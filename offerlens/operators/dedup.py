@@ -30,18 +30,3 @@ def dedup_offers(raw: DataFrame, key: str = "id", arrival: str = "ingest_seq") -
     does not depend on row order or partitioning, and applying it twice changes nothing.
     """
     return first_per_key(raw, [key], [F.col(arrival).asc()])
-
-
-def distinct_arrivals(df: DataFrame, arrival: str = "ingest_seq") -> DataFrame:
-    """Drop rows that are full copies of another row with the same ``ingest_seq``.
-
-    Callers project to the columns they need first: identical input rows give identical
-    derived values, so ``distinct`` on the narrow projection is a cheap hash aggregate with
-    map-side combining.
-    """
-    return df.distinct()
-
-
-def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """One row per key: the greatest by ``order`` (pass descending columns)."""
-    return first_per_key(df, [key], order)

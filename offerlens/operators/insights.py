@@ -316,3 +316,19 @@ def positions_by_department(offers: DataFrame) -> DataFrame:
         .groupBy("department", "contract_type")
         .agg(rows().alias("nb_offres"), F.sum(positions).cast("long").alias("nb_postes"))
     )
+
+
+def skills_by_occupation(offers: DataFrame) -> DataFrame:
+    """Offers per occupation code and skill, with the skill's share of the occupation's offers.
+
+    ``offers`` holds one row per offer with ``romeCode`` and ``skills``; offers without an
+    occupation code are left out. Both sides are aggregated before they are joined, so a
+    large occupation is one total row and at most one row per skill.
+    """
+    coded = offers.filter(F.col("romeCode").isNotNull() & (F.col("romeCode") != ""))
+    per = explode_skills(coded, "romeCode").groupBy("romeCode", "skill").agg(rows().alias("nb_offres"))
+    totals = coded.groupBy("romeCode").agg(rows().alias("_all"))
+    return per.join(totals, "romeCode").select(
+        F.col("romeCode").alias("rome_code"), "skill", "nb_offres",
+        pct(F.col("nb_offres"), F.col("_all")).alias("pct_occupation"),
+    )

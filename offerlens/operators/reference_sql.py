@@ -312,6 +312,16 @@ SELECT r.department, r.contract_type, count(*) AS nb_offres, CAST(sum(coalesce(d
 FROM clean_rules r JOIN dedup_offers d ON d.ingest_seq = r.ingest_seq
 WHERE r.department <> '' GROUP BY r.department, r.contract_type""")
 
+SKILLS_BY_OCCUPATION = over_offer_views(f"""
+, coded AS (
+    SELECT d.romeCode AS rome_code, r.skills FROM clean_rules r JOIN dedup_offers d ON d.ingest_seq = r.ingest_seq
+    WHERE d.romeCode IS NOT NULL AND d.romeCode <> ''
+), totals AS (SELECT rome_code, count(*) AS n FROM coded GROUP BY rome_code)
+SELECT c.rome_code, s.skill, count(*) AS nb_offres, {_pct('count(*)', 'any_value(t.n)')} AS pct_occupation
+FROM coded c, unnest(c.skills) AS s(skill), totals t
+WHERE t.rome_code = c.rome_code
+GROUP BY c.rome_code, s.skill""")
+
 # --------------------------------------------------------------------------- raw-table checks
 
 LATEST_OFFER_VERSION = over_offer_views("""

@@ -60,6 +60,7 @@ CASES = {
     "company_skill_profile": (jobs.company_skill_profile, R.COMPANY_SKILL_PROFILE, False),
     "skill_cooccurrence": (jobs.skill_cooccurrence, R.SKILL_COOCCURRENCE, False),
     "positions_by_department": (jobs.positions_by_department, R.POSITIONS_BY_DEPARTMENT, False),
+    "skills_by_occupation": (jobs.skills_by_occupation, R.SKILLS_BY_OCCUPATION, False),
     "latest_offer_version": (jobs.latest_offer_version, R.LATEST_OFFER_VERSION, False),
     "commune_enrichment": (jobs.commune_enrichment, R.COMMUNE_ENRICHMENT, False),
     "location_consistency": (jobs.location_consistency, R.LOCATION_CONSISTENCY, False),
