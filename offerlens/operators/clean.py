@@ -124,7 +124,12 @@ def wide_input(df: DataFrame) -> bool:
 
 
 def first_arrivals_with(raw: DataFrame, columns: list[str], extra: list[str]) -> DataFrame:
-    """Clean ``columns`` plus raw ``extra`` columns of the first arrival of each id."""
+    """Clean ``columns`` plus raw ``extra`` columns of the first arrival of each id.
+
+    The rules go before or after the deduplication shuffle as in :func:`clean_offers`.
+    """
+    if not wide_input(raw):
+        return derive_offer_columns(dedup_offers(raw), keep=extra).select(*columns, *extra)
     derived = derive_offer_columns(raw, keep=["ingest_seq", *extra])
     return first_per_key(derived, ["id"], [F.col("ingest_seq").asc()]).select(*columns, *extra)
 
