@@ -33,13 +33,13 @@ def _memberships(clean: DataFrame) -> DataFrame:
     return by_text.unionByName(same_post)
 
 
-def repost_clusters(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
+def repost_clusters(clean: DataFrame) -> DataFrame:
     """Connected components of offers linked by identical description or by equal
     employer, title and city. ``cluster_id`` is the smallest id of the component.
 
     Each round gives every group the smallest label of its members, then every offer the
-    smallest label of its groups; labels only decrease, and the loop stops when no label
-    changed. The labels are checkpointed every round to cut the growing lineage. A group
+    smallest label of its groups; labels only decrease, so the loop ends, after about as many
+    rounds as the longest chain of links, when no label changed. The labels are checkpointed every round to cut the growing lineage. A group
     holding a large share of offers is aggregated map-side, and its join back to its
     members is split by adaptive skew-join handling.
     """
@@ -47,7 +47,7 @@ def repost_clusters(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
     offers = clean.filter(F.col("id").isNotNull()).select("id").distinct()
     edges = _memberships(clean).checkpoint(eager=True)
     labels = offers.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         group_label = edges.join(labels, "id").groupBy("grp").agg(F.min("label").alias("glabel"))
         offer_best = edges.join(group_label, "grp").groupBy("id").agg(F.min("glabel").alias("best"))
         updated = (
@@ -60,8 +60,6 @@ def repost_clusters(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
         labels = updated.select("id", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "cluster_size")
 
