@@ -10,7 +10,7 @@ from offerlens.functions.location import city_columns
 from offerlens.functions.salary import salary_columns
 
 WORDS = ["Annuel de", "Mensuel de", "Horaire de", "De", "à", "Euros", "€", "k€", "sur", "mois", "12", "13.0",
-         "heures", "prime", "Selon profil", "", " ", " ", "ANNUEL", "MENSUEL", "par", "an"]
+         "heures", "prime", "Selon profil", "", " ", "\u00a0", "ANNUEL", "MENSUEL", "par", "an"]
 
 
 def python_salary(label, strict=False):
