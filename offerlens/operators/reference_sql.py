@@ -413,3 +413,85 @@ SELECT company_name, count(*) AS received_rows, count(DISTINCT id) AS distinct_o
        count(*) - count(DISTINCT id) AS repost_rows,
        {_pct('count(*) - count(DISTINCT id)', 'count(*)')} AS pct_repost
 FROM a GROUP BY company_name"""
+
+# --------------------------------------------------------------------------- landed pages
+
+_USABLE_PAGES = """
+usable_pages AS (
+    SELECT * FROM offer_pages WHERE json_valid(body) AND json_type(body, '$.resultats') = 'ARRAY'
+)"""
+
+
+def _struct(path: str, fields: list[tuple[str, str]]) -> str:
+    parts = ", ".join(
+        f"{name} := TRY_CAST(json_extract_string(e, '$.{path}.{name}') AS {typ})" for name, typ in fields
+    )
+    return f"CASE WHEN json_type(e, '$.{path}') = 'OBJECT' THEN struct_pack({parts}) END AS {path}"
+
+
+_PAGE_OFFERS = "WITH " + _USABLE_PAGES.strip() + """,
+page_elements AS (
+    SELECT u.source_file, u.run_id, u.page_start, u.fetched_at, CAST(p.position AS BIGINT) AS position,
+           json_extract(u.body, '$.resultats[' || p.position || ']') AS e
+    FROM usable_pages u,
+         LATERAL (SELECT unnest(range(CAST(json_array_length(u.body, '$.resultats') AS BIGINT))) AS position) p
+),
+page_offers AS (
+    SELECT source_file, run_id, page_start, fetched_at, position,
+        json_extract_string(e, '$.id') AS id,
+        json_extract_string(e, '$.intitule') AS intitule,
+        json_extract_string(e, '$.description') AS description,
+        json_extract_string(e, '$.dateCreation') AS dateCreation,
+        json_extract_string(e, '$.dateActualisation') AS dateActualisation,
+        """ + _struct("entreprise", [("nom", "VARCHAR"), ("description", "VARCHAR")]) + """,
+        json_extract_string(e, '$.typeContrat') AS typeContrat,
+        json_extract_string(e, '$.typeContratLibelle') AS typeContratLibelle,
+        json_extract_string(e, '$.experienceExige') AS experienceExige,
+        """ + _struct("lieuTravail", [("libelle", "VARCHAR"), ("codePostal", "VARCHAR"), ("commune", "VARCHAR"),
+                                      ("latitude", "DOUBLE"), ("longitude", "DOUBLE")]) + """,
+        """ + _struct("salaire", [("libelle", "VARCHAR"), ("commentaire", "VARCHAR")]) + """,
+        json_extract_string(e, '$.romeCode') AS romeCode,
+        TRY_CAST(json_extract_string(e, '$.nombrePostes') AS BIGINT) AS nombrePostes
+    FROM page_elements
+)
+"""
+
+_OFFER_FIELDS = ("id, intitule, description, dateCreation, dateActualisation, entreprise, typeContrat, "
+                 "typeContratLibelle, experienceExige, lieuTravail, salaire, romeCode, nombrePostes")
+
+INGEST_PAGES = _PAGE_OFFERS + f"""
+SELECT source_file, run_id, page_start, position,
+       row_number() OVER (ORDER BY fetched_at, source_file, position) AS ingest_order, {_OFFER_FIELDS}
+FROM page_offers"""
+
+PAGES_TO_RAW = _PAGE_OFFERS + f"""
+SELECT {_OFFER_FIELDS}, source_file, position FROM page_offers
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, source_file, position) = 1"""
+
+RUN_COLLECTION_REPORT = "WITH " + _USABLE_PAGES.strip() + """,
+raw_counts AS (SELECT run_id, count(DISTINCT ingest_seq) AS n FROM offers_raw GROUP BY run_id),
+page_counts AS (SELECT run_id, sum(json_array_length(body, '$.resultats')) AS n FROM usable_pages GROUP BY run_id)
+SELECT r.run_id, r.search_terms, r.status,
+       CAST(coalesce(rc.n, 0) AS BIGINT) AS raw_rows, CAST(coalesce(pc.n, 0) AS BIGINT) AS page_offers,
+       (epoch_us(r.finished_at) - epoch_us(r.started_at)) / 1000000.0::DOUBLE AS duration_s
+FROM collection_runs r LEFT JOIN raw_counts rc ON rc.run_id = r.run_id LEFT JOIN page_counts pc ON pc.run_id = r.run_id"""
+
+RESUME_INCOMPLETE_RUNS = "WITH " + _USABLE_PAGES.strip() + """,
+open_runs AS (
+    SELECT * FROM collection_runs r
+    WHERE status <> 'completed' AND EXISTS (SELECT 1 FROM offer_pages p WHERE p.run_id = r.run_id)
+),
+landed AS (SELECT DISTINCT run_id, page_start FROM usable_pages WHERE http_status IN (200, 206)),
+candidates AS (
+    SELECT o.run_id, CAST(k.k * o.page_size AS BIGINT) AS page_start
+    FROM open_runs o, LATERAL (SELECT unnest(range(o.max_pages)) AS k) k
+),
+missing AS (
+    SELECT c.run_id, min(c.page_start) AS resume_from FROM candidates c
+    WHERE NOT EXISTS (SELECT 1 FROM landed l WHERE l.run_id = c.run_id AND l.page_start = c.page_start)
+    GROUP BY c.run_id
+)
+SELECT o.run_id, o.search_terms, o.status,
+       CAST((SELECT count(*) FROM landed l WHERE l.run_id = o.run_id) AS BIGINT) AS pages_landed,
+       m.resume_from
+FROM open_runs o LEFT JOIN missing m ON m.run_id = o.run_id"""

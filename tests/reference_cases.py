@@ -74,4 +74,9 @@ CASES = {
     "clean_raw_to_offers": (jobs.clean_raw_to_offers, R.CLEAN_OFFERS, False),
     "raw_parquet_roundtrip": (jobs.raw_parquet_roundtrip, R.DEDUP_OFFERS, False),
     "stream_dedup_offers": (jobs.stream_dedup_offers, R.DEDUP_OFFERS, False),
+    "ingest_pages": (jobs.ingest_pages, R.INGEST_PAGES, False),
+    "collect_pages_to_raw": (jobs.collect_pages_to_raw, R.PAGES_TO_RAW, False),
+    "stream_ingest_pages": (jobs.stream_ingest_pages, R.PAGES_TO_RAW, False),
+    "run_collection_report": (jobs.run_collection_report, R.RUN_COLLECTION_REPORT, False),
+    "resume_incomplete_runs": (jobs.resume_incomplete_runs, R.RESUME_INCOMPLETE_RUNS, False),
 }
