@@ -495,3 +495,40 @@ SELECT o.run_id, o.search_terms, o.status,
        CAST((SELECT count(*) FROM landed l WHERE l.run_id = o.run_id) AS BIGINT) AS pages_landed,
        m.resume_from
 FROM open_runs o LEFT JOIN missing m ON m.run_id = o.run_id"""
+
+INCREMENTAL_RAW_MERGE = _PAGE_OFFERS + """,
+base AS (
+    SELECT id, intitule, dateActualisation, 'offers_raw' AS origin FROM offers_raw
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingest_seq) = 1
+),
+firsts AS (
+    SELECT * FROM page_offers
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, source_file, position) = 1
+)
+SELECT * FROM base
+UNION ALL
+SELECT id, intitule, dateActualisation, source_file AS origin FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM offers_raw r WHERE r.id IS NOT DISTINCT FROM f.id)"""
+
+# --------------------------------------------------------------------------- streams, tables, exports
+
+STREAM_SKILL_COUNTS = over_offer_views(
+    "SELECT skill, count(*) AS nb_offres FROM fact_offer_skills GROUP BY skill")
+
+STREAM_WEEKLY_COUNTS = over_offer_views(
+    "SELECT year, week, count(*) AS nb_offres FROM fact_offers GROUP BY year, week")
+
+PUBLISHED_TABLE_COUNTS = over_offer_views("""
+SELECT 'offers_clean' AS table_name, count(*) AS row_count FROM clean_offers
+UNION ALL SELECT 'fact_offers', count(*) FROM fact_offers
+UNION ALL SELECT 'fact_offer_skills', count(*) FROM fact_offer_skills""")
+
+EXPORT_SIZES = over_offer_views("""
+SELECT 'export_fact_offers' AS export, (SELECT count(*) FROM fact_offers) AS row_count, CAST(19 AS BIGINT) AS columns
+UNION ALL SELECT 'export_fact_offer_skills', (SELECT count(*) FROM fact_offer_skills), 7
+UNION ALL SELECT 'kpi_top_skills', least(20, (SELECT count(DISTINCT skill) FROM fact_offer_skills)), 3
+UNION ALL SELECT 'kpi_salary_overview', 1, 5
+UNION ALL SELECT 'kpi_geo', (SELECT count(DISTINCT department) FROM fact_offers WHERE department <> ''), 4
+UNION ALL SELECT 'kpi_weekly_trend', (SELECT count(*) FROM (SELECT DISTINCT year, week FROM fact_offers)), 4
+UNION ALL SELECT 'kpi_contract_type', (SELECT count(DISTINCT contract_type) FROM fact_offers WHERE contract_type <> ''), 3
+UNION ALL SELECT 'kpi_top_cities', least(20, (SELECT count(DISTINCT city) FROM fact_offers WHERE city <> '')), 3""")

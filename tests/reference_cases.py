@@ -79,4 +79,10 @@ CASES = {
     "stream_ingest_pages": (jobs.stream_ingest_pages, R.PAGES_TO_RAW, False),
     "run_collection_report": (jobs.run_collection_report, R.RUN_COLLECTION_REPORT, False),
     "resume_incomplete_runs": (jobs.resume_incomplete_runs, R.RESUME_INCOMPLETE_RUNS, False),
+    "incremental_raw_merge": (jobs.incremental_raw_merge, R.INCREMENTAL_RAW_MERGE, False),
+    "stream_skill_counts": (jobs.stream_skill_counts, R.STREAM_SKILL_COUNTS, False),
+    "stream_weekly_counts": (jobs.stream_weekly_counts, R.STREAM_WEEKLY_COUNTS, False),
+    "publish_tables": (jobs.publish_tables, R.PUBLISHED_TABLE_COUNTS, False),
+    "csv_export": (jobs.csv_export, R.EXPORT_SIZES, False),
+    "model_and_export": (jobs.model_and_export, R.EXPORT_SIZES, False),
 }
