@@ -12,16 +12,16 @@ from functools import lru_cache
 from pathlib import Path
 
 
-@lru_cache(maxsize=2)
-def offer_views(source: str = "dedup_offers") -> str:
+@lru_cache(maxsize=4)
+def offer_views(source: str = "dedup_offers", raw: str = "offers_raw") -> str:
     """Common table expressions for dedup_offers, clean_offers, fact_offers and fact_offer_skills.
 
     ``source`` is the table the cleaning rules read: ``dedup_offers`` (first arrival per id)
-    or ``arrivals`` (one row per ``ingest_seq``).
+    or ``arrivals`` (one row per ``ingest_seq``); ``raw`` is the raw offer table.
     """
     text = Path(__file__).with_name("offer_views.sql").read_text(encoding="utf-8")
     body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
-    return body.replace("{source}", source)
+    return body.replace("{source}", source).replace("FROM offers_raw", f"FROM {raw}")
 
 
 def over_offer_views(select_sql: str, source: str = "dedup_offers") -> str:
@@ -532,3 +532,23 @@ UNION ALL SELECT 'kpi_geo', (SELECT count(DISTINCT department) FROM fact_offers
 UNION ALL SELECT 'kpi_weekly_trend', (SELECT count(*) FROM (SELECT DISTINCT year, week FROM fact_offers)), 4
 UNION ALL SELECT 'kpi_contract_type', (SELECT count(DISTINCT contract_type) FROM fact_offers WHERE contract_type <> ''), 3
 UNION ALL SELECT 'kpi_top_cities', least(20, (SELECT count(DISTINCT city) FROM fact_offers WHERE city <> '')), 3""")
+
+_EXPORT_SIZES_SELECT = EXPORT_SIZES[EXPORT_SIZES.index("SELECT 'export_fact_offers'"):]
+
+RUN_ALL_STAGES = _PAGE_OFFERS + """,
+new_page_offers AS (
+    SELECT * FROM page_offers f
+    WHERE NOT EXISTS (SELECT 1 FROM offers_raw r WHERE r.id IS NOT DISTINCT FROM f.id)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, source_file, position) = 1
+),
+merged_raw AS (
+    SELECT id, intitule, description, dateCreation, dateActualisation, entreprise, typeContrat,
+           typeContratLibelle, experienceExige, lieuTravail, salaire, romeCode, nombrePostes, ingest_seq
+    FROM offers_raw
+    UNION ALL
+    SELECT id, intitule, description, dateCreation, dateActualisation, entreprise, typeContrat,
+           typeContratLibelle, experienceExige, lieuTravail, salaire, romeCode, nombrePostes,
+           (SELECT max(ingest_seq) FROM offers_raw) + row_number() OVER (ORDER BY fetched_at, source_file, position)
+    FROM new_page_offers
+),
+""" + offer_views(raw="merged_raw") + "\n" + _EXPORT_SIZES_SELECT

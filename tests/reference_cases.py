@@ -85,4 +85,5 @@ CASES = {
     "publish_tables": (jobs.publish_tables, R.PUBLISHED_TABLE_COUNTS, False),
     "csv_export": (jobs.csv_export, R.EXPORT_SIZES, False),
     "model_and_export": (jobs.model_and_export, R.EXPORT_SIZES, False),
+    "run_all_stages": (jobs.run_all_stages, R.RUN_ALL_STAGES, False),
 }
