@@ -552,3 +552,22 @@ merged_raw AS (
     FROM new_page_offers
 ),
 """ + offer_views(raw="merged_raw") + "\n" + _EXPORT_SIZES_SELECT
+
+REPOST_CLUSTERS = "WITH RECURSIVE " + offer_views() + f""",
+linked_offers AS (SELECT id, description, company_name, title, city FROM clean_offers WHERE id IS NOT NULL),
+memberships AS (
+    SELECT id, 'd' || regexp_replace(description, {STRIP}, '', 'g') AS g FROM linked_offers
+    WHERE regexp_replace(description, {STRIP}, '', 'g') <> ''
+    UNION ALL
+    SELECT id, 'p' || to_json([company_name, title, city]) FROM linked_offers
+    WHERE company_name <> '' AND title IS NOT NULL AND city <> ''
+),
+stars AS (SELECT id, min(id) OVER (PARTITION BY g) AS rep FROM memberships),
+links AS (SELECT id AS a, rep AS b FROM stars UNION SELECT rep, id FROM stars),
+reach(id, r) AS (
+    SELECT id, id FROM linked_offers
+    UNION
+    SELECT l.b, reach.r FROM reach JOIN links l ON l.a = reach.id
+),
+components AS (SELECT id, min(r) AS cluster_id FROM reach GROUP BY id)
+SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM components"""

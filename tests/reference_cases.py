@@ -86,4 +86,5 @@ CASES = {
     "csv_export": (jobs.csv_export, R.EXPORT_SIZES, False),
     "model_and_export": (jobs.model_and_export, R.EXPORT_SIZES, False),
     "run_all_stages": (jobs.run_all_stages, R.RUN_ALL_STAGES, False),
+    "repost_clusters": (jobs.repost_clusters, R.REPOST_CLUSTERS, False),
 }
