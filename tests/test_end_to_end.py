@@ -72,3 +72,15 @@ def test_empty_input(spark):
     facts = model.fact_offers(clean_offers(raw_frame(spark, [])))
     assert rows(kpis.kpi_salary_overview(facts)) == [(0, 0, None, None, None)]
     assert rows(kpis.kpi_top_skills(facts, model.fact_offer_skills(clean_offers(raw_frame(spark, []))))) == []
+
+
+def test_strict_clean_table(spark):
+    clean = {r.id: r for r in clean_offers(raw_frame(spark, end_to_end_rows()), strict=True).collect()}
+    # Annual label ending in "sur 12.0 mois" is no longer multiplied.
+    assert (clean["C"].salary_min, clean["C"].salary_max, clean["C"].salary_median) == (45000.0, 65000.0, 55000.0)
+    # Word boundaries: PostgreSQL no longer yields sql, digitale no longer yields git.
+    assert clean["A"].skills == ["postgresql", "python"]
+    assert clean["C"].skills == []
+    # A null postal code falls back to the commune code, here absent, so no 'No' department.
+    assert clean["D"].department_api == "" and clean["D"].department == ""
+    assert clean["B"].salary_median == 33000.0
