@@ -221,6 +221,11 @@ def salary_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.salary_by_role(fact_offers(spark, tables_dir))
 
 
+def salary_trend_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers and median salary per role and creation month."""
+    return insights.salary_trend_by_role(fact_offers(spark, tables_dir))
+
+
 def offers_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers per mapped place (geocoding label and coordinates)."""
     return insights.offers_map(fact_offers(spark, tables_dir))

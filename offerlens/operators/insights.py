@@ -332,3 +332,21 @@ def skills_by_occupation(offers: DataFrame) -> DataFrame:
         F.col("romeCode").alias("rome_code"), "skill", "nb_offres",
         pct(F.col("nb_offres"), F.col("_all")).alias("pct_occupation"),
     )
+
+
+def salary_trend_by_role(facts: DataFrame) -> DataFrame:
+    """Offers and median salary per role (the title) and UTC creation month, for dated offers.
+
+    ``month_start`` is the first day of the month; roles are compared as exact text, and all
+    null titles form one role.
+    """
+    from offerlens.functions.dates import utc_date
+
+    dated = facts.filter(F.col("date_creation").isNotNull())
+    return dated.groupBy(
+        F.col("title").alias("role"), F.trunc(utc_date(F.col("date_creation")), "month").alias("month_start")
+    ).agg(
+        rows().alias("nb_offres"),
+        F.count("salary_median").cast("long").alias("offers_with_salary"),
+        rounded_median("salary_median").alias("median_salary"),
+    )

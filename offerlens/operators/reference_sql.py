@@ -186,6 +186,12 @@ SELECT title AS role, count(*) AS nb_offres, count(salary_median) AS offers_with
        round(median(salary_median), 0) AS median_salary, count(salary_median) < 10 AS low_sample
 FROM fact_offers GROUP BY title""")
 
+SALARY_TREND_BY_ROLE = over_offer_views("""
+SELECT title AS role, CAST(date_trunc('month', CAST(date_creation AS DATE)) AS DATE) AS month_start,
+       count(*) AS nb_offres, count(salary_median) AS offers_with_salary,
+       round(median(salary_median), 0) AS median_salary
+FROM fact_offers WHERE date_creation IS NOT NULL GROUP BY role, month_start""")
+
 OFFERS_MAP = over_offer_views("""
 SELECT city_geocode, latitude, longitude, count(*) AS nb_offres FROM fact_offers
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY city_geocode, latitude, longitude""")
