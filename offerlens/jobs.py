@@ -366,6 +366,11 @@ def daily_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collection.daily_arrivals(offers_raw(spark, tables_dir))
 
 
+def offer_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per offer: days from creation to its last update and to the last time it was received."""
+    return collection.offer_lifetime(offers_raw(spark, tables_dir))
+
+
 def arrival_lag_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours from creation to collection per ISO creation week, and late offers."""
     return collection.arrival_lag_by_week(offers_raw(spark, tables_dir))

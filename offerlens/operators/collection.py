@@ -142,3 +142,29 @@ def repost_rate_by_company(raw: DataFrame) -> DataFrame:
         .withColumn("repost_rows", F.col("received_rows") - F.col("distinct_offers"))
         .withColumn("pct_repost", pct(F.col("repost_rows"), F.col("received_rows")))
     )
+
+
+def offer_lifetime(raw: DataFrame) -> DataFrame:
+    """Per offer: creation instant (first arrival), last update and last receipt over all
+    copies, and the days from creation to each.
+
+    One grouped aggregation by id with map-side combining, so a frequently re-sent offer
+    costs one partial row per task. Unreadable dates are null, and so are the day counts
+    that depend on them. Null ids are left out.
+    """
+    rows_ = raw.filter(F.col("id").isNotNull()).select(
+        "id", "ingest_seq", "collected_at",
+        parse_instant(F.col("dateCreation")).alias("_created"),
+        parse_instant(F.col("dateActualisation")).alias("_updated"),
+    )
+    agg = rows_.groupBy("id").agg(
+        F.min_by("_created", "ingest_seq").alias("date_creation"),
+        F.max("_updated").alias("last_update"),
+        F.max("collected_at").alias("last_seen"),
+    )
+    day = F.lit(86_400_000_000.0)
+    return agg.select(
+        "id", "date_creation", "last_update", "last_seen",
+        ((F.unix_micros("last_update") - F.unix_micros("date_creation")) / day).alias("days_to_last_update"),
+        ((F.unix_micros("last_seen") - F.unix_micros("date_creation")) / day).alias("days_to_last_seen"),
+    )

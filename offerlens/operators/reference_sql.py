@@ -371,6 +371,24 @@ SELECT CAST(timezone('UTC', collected_at) AS DATE) AS day, count(*) AS received_
        count(*) - count(*) FILTER (WHERE ingest_seq IN (SELECT ingest_seq FROM firsts)) AS repeat_rows
 FROM arrivals GROUP BY day""")
 
+OFFER_LIFETIME = """
+WITH versions AS (
+    SELECT id, ingest_seq, collected_at,
+        CASE WHEN regexp_matches(dateCreation, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})$')
+             THEN timezone('UTC', TRY_CAST(dateCreation AS TIMESTAMPTZ)) END AS created,
+        CASE WHEN regexp_matches(dateActualisation, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})$')
+             THEN timezone('UTC', TRY_CAST(dateActualisation AS TIMESTAMPTZ)) END AS updated
+    FROM offers_raw WHERE id IS NOT NULL
+), per_offer AS (
+    SELECT id, arg_min_null(created, ingest_seq) AS date_creation, max(updated) AS last_update,
+           max(timezone('UTC', collected_at)) AS last_seen
+    FROM versions GROUP BY id
+)
+SELECT id, date_creation, last_update, last_seen,
+       (epoch_us(last_update) - epoch_us(date_creation)) / 86400000000.0::DOUBLE AS days_to_last_update,
+       (epoch_us(last_seen) - epoch_us(date_creation)) / 86400000000.0::DOUBLE AS days_to_last_seen
+FROM per_offer"""
+
 ARRIVAL_LAG_BY_WEEK = over_offer_views("""
 , lags AS (
     SELECT r.year, r.week, (epoch_us(a.collected_at) - epoch_us(r.date_creation)) / 3600000000.0::DOUBLE AS lag

@@ -67,6 +67,7 @@ CASES = {
     "location_consistency": (jobs.location_consistency, R.LOCATION_CONSISTENCY, False),
     "daily_arrivals": (jobs.daily_arrivals, R.DAILY_ARRIVALS, False),
     "arrival_lag_by_week": (jobs.arrival_lag_by_week, R.ARRIVAL_LAG_BY_WEEK, False),
+    "offer_lifetime": (jobs.offer_lifetime, R.OFFER_LIFETIME, False),
     "raw_field_completeness": (jobs.raw_field_completeness, R.RAW_FIELD_COMPLETENESS, False),
     "validate_and_quarantine_offers": (jobs.validate_and_quarantine_offers, R.VALIDATE_AND_QUARANTINE, False),
     "search_term_overlap": (jobs.search_term_overlap, R.SEARCH_TERM_OVERLAP, False),
