@@ -226,6 +226,11 @@ def salary_trend_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.salary_trend_by_role(fact_offers(spark, tables_dir))
 
 
+def role_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers, median salary and remote share per role family (internship, lead, senior, ...)."""
+    return insights.role_families(fact_offers(spark, tables_dir))
+
+
 def offers_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers per mapped place (geocoding label and coordinates)."""
     return insights.offers_map(fact_offers(spark, tables_dir))

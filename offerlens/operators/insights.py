@@ -350,3 +350,26 @@ def salary_trend_by_role(facts: DataFrame) -> DataFrame:
         F.count("salary_median").cast("long").alias("offers_with_salary"),
         rounded_median("salary_median").alias("median_salary"),
     )
+
+
+def role_family(title: Column, families=None) -> Column:
+    """Role family of a title from keywords (see ``ROLE_FAMILIES``); ``other`` when none match."""
+    from offerlens.vocabulary import ROLE_FAMILIES
+
+    low = F.lower(F.coalesce(title, F.lit("")))
+    out = None
+    for name, words in (families or ROLE_FAMILIES):
+        hit = F.lit(False)
+        for w in words:
+            hit = hit | low.contains(w)
+        out = F.when(hit, F.lit(name)) if out is None else out.when(hit, F.lit(name))
+    return out.otherwise(F.lit("other"))
+
+
+def role_families(facts: DataFrame) -> DataFrame:
+    """Offers, median salary and remote share per role family derived from the title."""
+    return facts.groupBy(role_family(F.col("title")).alias("role_family")).agg(
+        rows().alias("nb_offres"),
+        rounded_median("salary_median").alias("median_salary"),
+        pct(count_true(F.col("is_remote")), rows()).alias("pct_remote"),
+    )

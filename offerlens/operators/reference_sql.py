@@ -192,6 +192,22 @@ SELECT title AS role, CAST(date_trunc('month', CAST(date_creation AS DATE)) AS D
        round(median(salary_median), 0) AS median_salary
 FROM fact_offers WHERE date_creation IS NOT NULL GROUP BY role, month_start""")
 
+ROLE_FAMILIES = over_offer_views(f"""
+, families AS (
+    SELECT salary_median, is_remote, CASE
+        WHEN contains(lower(coalesce(title, '')), 'stage') OR contains(lower(coalesce(title, '')), 'stagiaire') OR contains(lower(coalesce(title, '')), 'intern') THEN 'internship'
+        WHEN contains(lower(coalesce(title, '')), 'alternance') OR contains(lower(coalesce(title, '')), 'alternant') OR contains(lower(coalesce(title, '')), 'apprenti') THEN 'apprenticeship'
+        WHEN contains(lower(coalesce(title, '')), 'architecte') OR contains(lower(coalesce(title, '')), 'architect') THEN 'architect'
+        WHEN contains(lower(coalesce(title, '')), 'lead') OR contains(lower(coalesce(title, '')), 'chef') OR contains(lower(coalesce(title, '')), 'head') OR contains(lower(coalesce(title, '')), 'manager') OR contains(lower(coalesce(title, '')), 'responsable') THEN 'lead'
+        WHEN contains(lower(coalesce(title, '')), 'senior') OR contains(lower(coalesce(title, '')), 'confirmé') OR contains(lower(coalesce(title, '')), 'expert') THEN 'senior'
+        WHEN contains(lower(coalesce(title, '')), 'junior') OR contains(lower(coalesce(title, '')), 'débutant') THEN 'junior'
+        ELSE 'other' END AS role_family
+    FROM fact_offers
+)
+SELECT role_family, count(*) AS nb_offres, round(median(salary_median), 0) AS median_salary,
+       {_pct('count(*) FILTER (WHERE is_remote)', 'count(*)')} AS pct_remote
+FROM families GROUP BY role_family""")
+
 OFFERS_MAP = over_offer_views("""
 SELECT city_geocode, latitude, longitude, count(*) AS nb_offres FROM fact_offers
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY city_geocode, latitude, longitude""")

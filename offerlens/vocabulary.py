@@ -28,3 +28,14 @@ DEFAULT_KEYWORDS = "Python SQL"
 
 # Offers per page of the search service.
 PAGE_SIZE = 150
+
+# Title keywords of role families, tested on the lower-cased title in this order; the first
+# family with a matching keyword wins, and titles matching none are "other".
+ROLE_FAMILIES = (
+    ("internship", ("stage", "stagiaire", "intern")),
+    ("apprenticeship", ("alternance", "alternant", "apprenti")),
+    ("architect", ("architecte", "architect")),
+    ("lead", ("lead", "chef", "head", "manager", "responsable")),
+    ("senior", ("senior", "confirmé", "expert")),
+    ("junior", ("junior", "débutant")),
+)

@@ -41,6 +41,7 @@ CASES = {
     "kpi_cards": (jobs.kpi_cards, R.KPI_CARDS, True),
     "salary_by_role": (jobs.salary_by_role, R.SALARY_BY_ROLE, False),
     "offers_map": (jobs.offers_map, R.OFFERS_MAP, False),
+    "role_families": (jobs.role_families, R.ROLE_FAMILIES, False),
     "salary_trend_by_role": (jobs.salary_trend_by_role, R.SALARY_TREND_BY_ROLE, False),
     "remote_premium": (jobs.remote_premium, R.REMOTE_PREMIUM, True),
     "top_regional_markets": (jobs.top_regional_markets, R.TOP_REGIONAL_MARKETS, True),

@@ -176,3 +176,18 @@ def test_dates_in_any_session_zone(spark):
 def test_contract(spark):
     df = spark.createDataFrame([("CDI",), (" cdi ",), ("cdi\t",), (" Cdd\n",), ("c d i",), (None,)], "c string")
     assert [r[0] for r in df.select(normalize_contract(F.col("c"))).collect()] == ["CDI", "CDI", "CDI", "CDD", "C D I", ""]
+
+
+def test_role_families(spark):
+    from offerlens.operators.insights import role_family
+
+    titles = [
+        ("Stage - Data Engineer (H/F)", "internship"), ("Alternance - Data Analyst", "apprenticeship"),
+        ("Architecte Data", "architect"), ("Lead Data Engineer", "lead"), ("Chef de projet Data", "lead"),
+        ("Data Scientist Senior", "senior"), ("Développeur Python confirmé", "senior"),
+        ("Analyste SQL Junior", "junior"), ("Data Engineer", "other"), (None, "other"),
+        ("STAGE Architecte", "internship"),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(titles)], "i int, title string")
+    got = dict(df.select("i", role_family(F.col("title"))).collect())
+    assert [got[i] for i in range(len(titles))] == [f for _, f in titles]
