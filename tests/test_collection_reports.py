@@ -31,3 +31,16 @@ def test_daily_arrivals_counts_first_arrivals(spark):
     ]
     got = {r.day: (r.received_rows, r.new_offers, r.repeat_rows) for r in daily_arrivals(raw_frame(spark, rows)).collect()}
     assert got == {dt.date(2026, 3, 1): (2, 2, 0), dt.date(2026, 3, 2): (3, 1, 2)}
+
+
+def test_search_laws(spark):
+    from offerlens.operators.search import search_offers
+
+    clean = spark.createDataFrame(
+        [("a", "Développeur PYTHON", "Data et SQL"), ("b", None, "python"), ("c", "Chef", None), ("d", "x", "postgresql")],
+        "id string, title string, description string",
+    )
+    got = {r.id: r.matched_terms for r in search_offers(clean, "Python SQL").collect()}
+    assert got == {"a": ["python", "sql"], "b": ["python"], "d": ["sql"]}
+    assert {r.id: r.matched_terms for r in search_offers(clean, "pYtHoN\tsql").collect()} == got
+    assert search_offers(clean, "   ").count() == 0
