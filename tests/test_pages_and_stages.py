@@ -184,3 +184,20 @@ def test_run_all_stages(spark, scratch, pages):
 
 def test_flatten_drops_unusable_pages(pages):
     assert flatten_pages(pages).count() == 7
+
+
+def test_incremental_merge_finishes_after_a_stop(spark, scratch, pages):
+    base_path = os.path.join(scratch, "base")
+    raw_frame(spark, end_to_end_rows()).write.parquet(base_path)
+    table = stages.RawTable((base_path,), os.path.join(scratch, "increments"))
+    full = sorted((r.id or "", r.origin) for r in stages.incremental_raw_merge(spark, table, pages).collect())
+    # A run stopped half-way leaves part of its increment behind.
+    key = stages._batch_key(pages)
+    target = os.path.join(table.increments, f"batch={key}")
+    partial = spark.read.parquet(target).limit(1)
+    staged = os.path.join(scratch, "partial")
+    partial.write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(target)
+    assert spark.read.parquet(target).count() == 1
+    again = sorted((r.id or "", r.origin) for r in stages.incremental_raw_merge(spark, table, pages).collect())
+    assert again == full
