@@ -74,9 +74,9 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def bounds(data: np.ndarray, at: np.ndarray, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
     """Where words start and end; no word goes on from one text into the next."""
-    inside = ~SEPARATOR[data]
+    inside = ~separator[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
