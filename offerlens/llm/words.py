@@ -106,16 +106,22 @@ def words_of(data: np.ndarray, at: np.ndarray) -> Words:
     return Words(Hasher(data).hashes(starts, ends), counts)
 
 
-def shingles_of(words: Words, size: int) -> Words:
-    """Hashes of ``size`` consecutive words; a text with fewer words has them all as one shingle."""
+def shingles_of(words: Words, size: int, short: bool = False) -> Words:
+    """Hashes of ``size`` consecutive words; a text with fewer words has them all as one shingle.
+
+    With ``short``, the last words of each text also begin shingles, which end with the text.
+    """
     total = len(words.hashes)
     left = np.repeat(words.ends, words.counts) - np.arange(total)  # words from here to the text's end
     hashes = words.hashes * np.uint64(BASE)
     for step in range(1, min(size, total)):
         factor = np.uint64(pow(BASE, 2 * step + 1, 2**64))
         hashes[: total - step] += np.where(left[: total - step] > step, words.hashes[step:] * factor, np.uint64(0))
+    if short:
+        return Words(mixed(hashes), words.counts)
     whole = (left == np.repeat(words.counts, words.counts)) & (left < size)
-    return Words(mixed(hashes[(left >= size) | whole]), np.where(words.counts >= size, words.counts - size + 1, np.minimum(words.counts, 1)))
+    counts = np.where(words.counts >= size, words.counts - size + 1, np.minimum(words.counts, 1))
+    return Words(mixed(hashes[(left >= size) | whole]), counts)
 
 
 def distinct(items: Words) -> Words:
