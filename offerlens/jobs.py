@@ -271,6 +271,16 @@ def weekly_trend_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.weekly_trend_rolling(fact_offers(spark, tables_dir))
 
 
+def contract_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers per ISO creation week and contract type, with the type's share of the week."""
+    return insights.contract_weekly_trend(fact_offers(spark, tables_dir))
+
+
+def employer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employer: first and last creation week, active weeks and offers per active week."""
+    return insights.employer_activity(fact_offers(spark, tables_dir))
+
+
 def salary_quartiles_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact salary quartiles per department."""
     return insights.salary_quartiles_by_department(fact_offers(spark, tables_dir))
@@ -487,6 +497,11 @@ def run_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- streams
 
 
+def _landed(tables_dir: str, name: str) -> str:
+    """A pattern for the table's path; a stream takes a pattern both for a file and for a folder of files."""
+    return f"{tables_dir}/{name}.parque[t]"
+
+
 def _stream_folder(spark: SparkSession, purpose: str) -> str:
     return fresh_dir(spark, purpose)
 
@@ -497,7 +512,9 @@ def stream_dedup_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     from offerlens.streaming.arrivals import read_sink, start_offer_stream
 
     folder = _stream_folder(spark, "stream_dedup_offers")
-    query = start_offer_stream(spark, tables_dir, f"{folder}/offers", f"{folder}/checkpoint", "offers_raw.parquet")
+    query = start_offer_stream(
+        spark, _landed(tables_dir, "offers_raw"), f"{folder}/offers", f"{folder}/checkpoint"
+    )
     query.awaitTermination()
     return read_sink(spark, f"{folder}/offers", RAW)
 
@@ -507,7 +524,9 @@ def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     from offerlens.streaming.arrivals import PAGE_OFFER_SCHEMA, read_sink, start_page_stream
 
     folder = _stream_folder(spark, "stream_ingest_pages")
-    query = start_page_stream(spark, tables_dir, f"{folder}/offers", f"{folder}/checkpoint", "offer_pages.parquet")
+    query = start_page_stream(
+        spark, _landed(tables_dir, "offer_pages"), f"{folder}/offers", f"{folder}/checkpoint"
+    )
     query.awaitTermination()
     return read_sink(spark, f"{folder}/offers", PAGE_OFFER_SCHEMA)
 
@@ -516,7 +535,9 @@ def stream_skill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running offers per skill over the raw offer stream."""
     from offerlens.streaming.counts import run_count_stream, skill_totals
 
-    paths = run_count_stream(spark, tables_dir, _stream_folder(spark, "stream_skill_counts"), "offers_raw.parquet")
+    paths = run_count_stream(
+        spark, _landed(tables_dir, "offers_raw"), _stream_folder(spark, "stream_skill_counts")
+    )
     return skill_totals(spark, paths["skills"])
 
 
@@ -524,7 +545,9 @@ def stream_weekly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running offers per ISO creation week over the raw offer stream."""
     from offerlens.streaming.counts import run_count_stream, week_totals
 
-    paths = run_count_stream(spark, tables_dir, _stream_folder(spark, "stream_weekly_counts"), "offers_raw.parquet")
+    paths = run_count_stream(
+        spark, _landed(tables_dir, "offers_raw"), _stream_folder(spark, "stream_weekly_counts")
+    )
     return week_totals(spark, paths["weeks"])
 
 

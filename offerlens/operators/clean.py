@@ -115,40 +115,22 @@ def derive_offer_columns(
     )
 
 
-def wide_input(df: DataFrame) -> bool:
-    """True when the scan has at least as many input splits as the session has task slots.
-
-    Only the planned partitioning is inspected; no job runs.
-    """
-    return df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism
-
-
 def first_arrivals_with(raw: DataFrame, columns: list[str], extra: list[str]) -> DataFrame:
-    """Clean ``columns`` plus raw ``extra`` columns of the first arrival of each id.
-
-    The rules go before or after the deduplication shuffle as in :func:`clean_offers`.
-    """
-    if not wide_input(raw):
-        return derive_offer_columns(dedup_offers(raw), keep=extra).select(*columns, *extra)
+    """Clean ``columns`` plus raw ``extra`` columns of the first arrival of each id."""
     derived = derive_offer_columns(raw, keep=["ingest_seq", *extra])
     return first_per_key(derived, ["id"], [F.col("ingest_seq").asc()]).select(*columns, *extra)
 
 
-def clean_offers(raw: DataFrame, strict: bool = False, rules_before_shuffle: bool | None = None) -> DataFrame:
+def clean_offers(raw: DataFrame, strict: bool = False, rules_before_shuffle: bool = True) -> DataFrame:
     """The 27-column clean offers table: first arrival per id with every field rule applied.
 
     The rules are row-wise, so they give the same rows before or after deduplication.
     Before the shuffle, they run on the map side and the deduplication shuffle carries only
     the columns the consumer uses: a report on salaries or skills shuffles a few short
     values per offer instead of its description text, which is most of the bytes of an
-    offer. After the shuffle, they run on first arrivals only, spread over the shuffle
-    partitions. A consumer that keeps ``description`` (the stored clean table) shuffles the
-    text either way and should pass ``False``. By default (``None``) the rules go before the
-    shuffle when the input is wide (:func:`wide_input`); a narrow input is small, its
-    shuffle is cheap, and map-side rules would run on too few tasks.
+    offer. A consumer that keeps ``description`` (the stored clean table) shuffles the text
+    either way and passes ``False``, so that the rules run on first arrivals only.
     """
-    if rules_before_shuffle is None:
-        rules_before_shuffle = wide_input(raw)
     if not rules_before_shuffle:
         return derive_offer_columns(dedup_offers(raw), strict=strict)
     derived = derive_offer_columns(raw, keep=["ingest_seq"], strict=strict)

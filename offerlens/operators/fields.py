@@ -1,9 +1,8 @@
 """Per-arrival views of single cleaning rules.
 
 Each function shows one rule's output for every received row, keyed by ``ingest_seq``. Rows
-equal in ``ingest_seq`` are full copies, so projecting to the key and the rule's outputs and
-then taking ``distinct`` gives one row per arrival; the distinct runs on the narrow
-projection, with map-side combining, never on the long description text.
+equal in ``ingest_seq`` are full copies, so one row of each key is kept, chosen on the map side
+before the shuffle; no text is hashed or compared.
 """
 
 from __future__ import annotations
@@ -14,24 +13,12 @@ from pyspark.sql import functions as F
 from offerlens.functions.dates import iso_calendar, parse_instant
 from offerlens.functions.location import city_columns, postal_department
 from offerlens.functions.salary import salary_columns
-from offerlens.operators.clean import wide_input
+from offerlens.operators.dedup import first_per_key
 from offerlens.functions.text import mentions_any, normalize_contract as _normalize, skills_found, skills_found_bounded
 
 
 def _per_arrival(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
-def spread(raw: DataFrame) -> DataFrame:
-    """Raw rows ready for per-arrival rules.
-
-    A wide input is left as it is: the rules run on the map side and only their narrow
-    outputs are shuffled by the per-arrival ``distinct``. A narrow input (fewer splits than
-    task slots) is first hash-partitioned by ``ingest_seq``, so the text rules spread over
-    all slots; that partitioning already satisfies the later ``distinct``, which then needs
-    no second shuffle.
-    """
-    return raw if wide_input(raw) else raw.repartition("ingest_seq")
+    return first_per_key(df, ["ingest_seq"], [F.col("ingest_seq").asc()])
 
 
 def project_offer_fields(raw: DataFrame) -> DataFrame:
@@ -101,14 +88,14 @@ def parse_salary(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def extract_skills(raw: DataFrame, bounded: bool = False) -> DataFrame:
-    base = spread(raw).select("ingest_seq", F.lower(F.col("description")).alias("_text"))
+    base = raw.select("ingest_seq", F.lower(F.col("description")).alias("_text"))
     found = (skills_found_bounded if bounded else skills_found)(F.col("_text"))
     skills = base.select("ingest_seq", found.alias("skills"))
     return _per_arrival(skills.select("ingest_seq", "skills", F.size("skills").cast("long").alias("skills_count")))
 
 
 def detect_remote(raw: DataFrame) -> DataFrame:
-    return _per_arrival(spread(raw).select(
+    return _per_arrival(raw.select(
         "ingest_seq", mentions_any(F.lower(F.col("description"))).alias("is_remote")
     ))
 

@@ -353,17 +353,15 @@ def salary_trend_by_role(facts: DataFrame) -> DataFrame:
 
 
 def role_family(title: Column, families=None) -> Column:
-    """Role family of a title from keywords (see ``ROLE_FAMILIES``); ``other`` when none match."""
+    """Role family of a title from its words (see ``ROLE_FAMILIES``); ``other`` when none match."""
     from offerlens.vocabulary import ROLE_FAMILIES
 
     low = F.lower(F.coalesce(title, F.lit("")))
-    out = None
-    for name, words in (families or ROLE_FAMILIES):
-        hit = F.lit(False)
-        for w in words:
-            hit = hit | low.contains(w)
-        out = F.when(hit, F.lit(name)) if out is None else out.when(hit, F.lit(name))
-    return out.otherwise(F.lit("other"))
+    family = F.lit("other")
+    for name, words in reversed(families or ROLE_FAMILIES):
+        whole_word = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])"
+        family = F.when(low.rlike(whole_word), F.lit(name)).otherwise(family)
+    return family
 
 
 def role_families(facts: DataFrame) -> DataFrame:
@@ -373,3 +371,38 @@ def role_families(facts: DataFrame) -> DataFrame:
         rounded_median("salary_median").alias("median_salary"),
         pct(count_true(F.col("is_remote")), rows()).alias("pct_remote"),
     )
+
+
+def contract_weekly_trend(facts: DataFrame) -> DataFrame:
+    """Offers per ISO creation week and non-blank contract type, with the type's share of the week.
+
+    The share counts all offers of the week, those with a blank type included; undated offers
+    are a week of their own.
+    """
+    per = facts.groupBy("year", "week", "contract_type").agg(rows().alias("nb_offres"))
+    week = per.withColumn("_all", F.sum("nb_offres").over(Window.partitionBy("year", "week")))
+    return week.filter(F.col("contract_type") != "").select(
+        "year", "week", "contract_type", "nb_offres", pct(F.col("nb_offres"), F.col("_all")).alias("pct_week")
+    )
+
+
+def employer_activity(facts: DataFrame) -> DataFrame:
+    """First and last ISO creation week, active weeks and offers per active week of each named employer."""
+    dated = facts.filter(F.col("date_creation").isNotNull() & (F.col("company_name") != ""))
+    per = dated.groupBy("company_name", F.struct("year", "week").alias("at")).agg(rows().alias("_n"))
+    activity = per.groupBy("company_name").agg(
+        F.sum("_n").cast("long").alias("nb_offres"),
+        F.min("at").alias("first"),
+        F.max("at").alias("last"),
+        rows().alias("active_weeks"),
+    )
+    return activity.select(
+        "company_name",
+        "nb_offres",
+        F.col("first.year").alias("first_year"),
+        F.col("first.week").alias("first_week"),
+        F.col("last.year").alias("last_year"),
+        F.col("last.week").alias("last_week"),
+        "active_weeks",
+        (F.col("nb_offres") / F.col("active_weeks")).alias("offers_per_active_week"),
+    )

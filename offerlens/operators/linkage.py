@@ -39,16 +39,17 @@ def repost_clusters(clean: DataFrame) -> DataFrame:
 
     Each round gives every group the smallest label of its members, then every offer the
     smallest label of its groups; labels only decrease, so the loop ends, after about as many
-    rounds as the longest chain of links, when no label changed. The labels are checkpointed every round to cut the growing lineage. A group
-    holding a large share of offers is aggregated map-side, and its join back to its
-    members is split by adaptive skew-join handling.
+    rounds as the longest chain of links, when no label changed. The labels are checkpointed
+    every round to cut the growing lineage. A group holding a large share of offers is
+    aggregated map-side; its label is checkpointed too, because adaptive execution splits the
+    hot side of a join only if neither side is an aggregate.
     """
     work_dir(clean.sparkSession)
     offers = clean.filter(F.col("id").isNotNull()).select("id").distinct()
     edges = _memberships(clean).checkpoint(eager=True)
     labels = offers.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     while True:
-        group_label = edges.join(labels, "id").groupBy("grp").agg(F.min("label").alias("glabel"))
+        group_label = edges.join(labels, "id").groupBy("grp").agg(F.min("label").alias("glabel")).checkpoint(eager=True)
         offer_best = edges.join(group_label, "grp").groupBy("id").agg(F.min("glabel").alias("best"))
         updated = (
             labels.join(offer_best, "id", "left")

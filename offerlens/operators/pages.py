@@ -23,8 +23,12 @@ ARRIVAL_ORDER = ["fetched_at", "source_file", "position"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their ``resultats`` array parsed (null for unusable bodies); body dropped."""
-    parsed = F.from_json(F.col("body"), PAGE_BODY, {"mode": "PERMISSIVE"})
+    """Pages with their ``resultats`` array parsed (null for unusable bodies); body dropped.
+
+    Parsing an object ignores what follows it, so a body also has to be one whole JSON value.
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    parsed = F.when(one_value, F.from_json(F.col("body"), PAGE_BODY, {"mode": "PERMISSIVE"}))
     return pages.select(*[c for c in pages.columns if c != "body"], parsed.getField("resultats").alias("resultats"))
 
 

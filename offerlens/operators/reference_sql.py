@@ -195,12 +195,12 @@ FROM fact_offers WHERE date_creation IS NOT NULL GROUP BY role, month_start""")
 ROLE_FAMILIES = over_offer_views(f"""
 , families AS (
     SELECT salary_median, is_remote, CASE
-        WHEN contains(lower(coalesce(title, '')), 'stage') OR contains(lower(coalesce(title, '')), 'stagiaire') OR contains(lower(coalesce(title, '')), 'intern') THEN 'internship'
-        WHEN contains(lower(coalesce(title, '')), 'alternance') OR contains(lower(coalesce(title, '')), 'alternant') OR contains(lower(coalesce(title, '')), 'apprenti') THEN 'apprenticeship'
-        WHEN contains(lower(coalesce(title, '')), 'architecte') OR contains(lower(coalesce(title, '')), 'architect') THEN 'architect'
-        WHEN contains(lower(coalesce(title, '')), 'lead') OR contains(lower(coalesce(title, '')), 'chef') OR contains(lower(coalesce(title, '')), 'head') OR contains(lower(coalesce(title, '')), 'manager') OR contains(lower(coalesce(title, '')), 'responsable') THEN 'lead'
-        WHEN contains(lower(coalesce(title, '')), 'senior') OR contains(lower(coalesce(title, '')), 'confirmé') OR contains(lower(coalesce(title, '')), 'expert') THEN 'senior'
-        WHEN contains(lower(coalesce(title, '')), 'junior') OR contains(lower(coalesce(title, '')), 'débutant') THEN 'junior'
+        WHEN regexp_matches(lower(title), '(^|[^\\p{{L}}\\p{{N}}])(stage|stages|stagiaire|stagiaires|intern|internship)($|[^\\p{{L}}\\p{{N}}])') THEN 'internship'
+        WHEN regexp_matches(lower(title), '(^|[^\\p{{L}}\\p{{N}}])(alternance|alternant|alternante|apprenti|apprentie|apprentissage)($|[^\\p{{L}}\\p{{N}}])') THEN 'apprenticeship'
+        WHEN regexp_matches(lower(title), '(^|[^\\p{{L}}\\p{{N}}])(architecte|architect)($|[^\\p{{L}}\\p{{N}}])') THEN 'architect'
+        WHEN regexp_matches(lower(title), '(^|[^\\p{{L}}\\p{{N}}])(lead|chef|cheffe|head|manager|responsable)($|[^\\p{{L}}\\p{{N}}])') THEN 'lead'
+        WHEN regexp_matches(lower(title), '(^|[^\\p{{L}}\\p{{N}}])(senior|confirmé|confirmée|expert|experte)($|[^\\p{{L}}\\p{{N}}])') THEN 'senior'
+        WHEN regexp_matches(lower(title), '(^|[^\\p{{L}}\\p{{N}}])(junior|débutant|débutante)($|[^\\p{{L}}\\p{{N}}])') THEN 'junior'
         ELSE 'other' END AS role_family
     FROM fact_offers
 )
@@ -300,6 +300,21 @@ FROM fact_offer_skills s JOIN fact_offers f ON s.id = f.id
 JOIN totals t ON t.year IS NOT DISTINCT FROM f.year AND t.week IS NOT DISTINCT FROM f.week
 GROUP BY f.year, f.week, s.skill""")
 
+CONTRACT_WEEKLY_TREND = over_offer_views(f"""
+, totals AS (SELECT year, week, count(*) AS n FROM fact_offers GROUP BY year, week)
+SELECT f.year, f.week, f.contract_type, count(*) AS nb_offres, {_pct('count(*)', 'any_value(t.n)')} AS pct_week
+FROM fact_offers f JOIN totals t ON t.year IS NOT DISTINCT FROM f.year AND t.week IS NOT DISTINCT FROM f.week
+WHERE f.contract_type <> '' GROUP BY f.year, f.week, f.contract_type""")
+
+EMPLOYER_ACTIVITY = over_offer_views("""
+, active AS (
+    SELECT company_name, count(*) AS nb_offres, min(year * 100 + week) AS a, max(year * 100 + week) AS z,
+           count(DISTINCT year * 100 + week) AS n
+    FROM fact_offers WHERE date_creation IS NOT NULL AND company_name <> '' GROUP BY company_name
+)
+SELECT company_name, nb_offres, a // 100 AS first_year, a % 100 AS first_week, z // 100 AS last_year,
+       z % 100 AS last_week, n AS active_weeks, nb_offres / n AS offers_per_active_week FROM active""")
+
 DEPARTMENT_SKILL_MATRIX = over_offer_views("""
 SELECT department, skill, count(*) AS nb_offres FROM fact_offer_skills WHERE department <> ''
 GROUP BY department, skill""")

@@ -77,7 +77,9 @@ class RawTable:
     def increment_rows(self, spark: SparkSession, exclude_key: str | None = None) -> DataFrame | None:
         try:
             inc = spark.read.schema(INCREMENT_SCHEMA).parquet(self.increments)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if exclude_key is not None:
             inc = inc.filter(F.col("batch") != exclude_key)

@@ -40,7 +40,9 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -29,13 +29,13 @@ DEFAULT_KEYWORDS = "Python SQL"
 # Offers per page of the search service.
 PAGE_SIZE = 150
 
-# Title keywords of role families, tested on the lower-cased title in this order; the first
-# family with a matching keyword wins, and titles matching none are "other".
+# Title words of role families, looked for as whole words of the lower-cased title in this
+# order; the first family with such a word wins, and titles with none are "other".
 ROLE_FAMILIES = (
-    ("internship", ("stage", "stagiaire", "intern")),
-    ("apprenticeship", ("alternance", "alternant", "apprenti")),
+    ("internship", ("stage", "stages", "stagiaire", "stagiaires", "intern", "internship")),
+    ("apprenticeship", ("alternance", "alternant", "alternante", "apprenti", "apprentie", "apprentissage")),
     ("architect", ("architecte", "architect")),
-    ("lead", ("lead", "chef", "head", "manager", "responsable")),
-    ("senior", ("senior", "confirmé", "expert")),
-    ("junior", ("junior", "débutant")),
+    ("lead", ("lead", "chef", "cheffe", "head", "manager", "responsable")),
+    ("senior", ("senior", "confirmé", "confirmée", "expert", "experte")),
+    ("junior", ("junior", "débutant", "débutante")),
 )

@@ -41,6 +41,8 @@ CASES = {
     "kpi_cards": (jobs.kpi_cards, R.KPI_CARDS, True),
     "salary_by_role": (jobs.salary_by_role, R.SALARY_BY_ROLE, False),
     "offers_map": (jobs.offers_map, R.OFFERS_MAP, False),
+    "contract_weekly_trend": (jobs.contract_weekly_trend, R.CONTRACT_WEEKLY_TREND, False),
+    "employer_activity": (jobs.employer_activity, R.EMPLOYER_ACTIVITY, False),
     "role_families": (jobs.role_families, R.ROLE_FAMILIES, False),
     "salary_trend_by_role": (jobs.salary_trend_by_role, R.SALARY_TREND_BY_ROLE, False),
     "remote_premium": (jobs.remote_premium, R.REMOTE_PREMIUM, True),

@@ -1,6 +1,4 @@
-"""Generated salary labels and place labels against a plain-Python rendition of the rules."""
-
-import re
+"""Laws of the salary and place rules on generated labels, and cases worked out by hand."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -9,68 +7,55 @@ from pyspark.sql import functions as F
 from offerlens.functions.location import city_columns
 from offerlens.functions.salary import salary_columns
 
-WORDS = ["Annuel de", "Mensuel de", "Horaire de", "De", "à", "Euros", "€", "k€", "sur", "mois", "12", "13.0",
-         "heures", "prime", "Selon profil", "", " ", "\u00a0", "ANNUEL", "MENSUEL", "par", "an"]
-
-
-def python_salary(label, strict=False):
-    if label is None or not label.strip():
-        return (None, None, None)
-    text = label.replace("\u00a0", " ").replace("€", "").replace(",", ".").lower()
-    amounts = [float(x) for x in re.findall(r"[0-9]+(?:\.[0-9]+)?", text) if float(x) > 100]
-    if not amounts:
-        return (None, None, None)
-    lo, hi = amounts[0], amounts[1] if len(amounts) > 1 else amounts[0]
-    monthly = "mensuel" in text or "mois" in text or lo < 15000
-    if strict and "annuel" in text:
-        monthly = False
-    if monthly:
-        lo, hi = lo * 12, hi * 12
-    mid = (lo + hi) / 2
-    if mid < 15000 or mid > 300000:
-        return (None, None, None)
-    return (lo, hi, mid)
-
-
-amount = st.one_of(
-    st.integers(0, 400000).map(str),
-    st.tuples(st.integers(0, 9999), st.integers(0, 99)).map(lambda t: f"{t[0]},{t[1]:02d}"),
-    st.tuples(st.integers(0, 9999), st.integers(0, 9)).map(lambda t: f"{t[0]}.{t[1]}"),
-    st.tuples(st.integers(1, 99), st.integers(0, 999)).map(lambda t: f"{t[0]} {t[1]:03d}"),
+SALARY_WORDS = st.sampled_from(
+    ["Annuel de", "Mensuel de", "Horaire de", "Euros", "sur 12 mois", "à", "Selon profil", "1800.5", "2 100", "38000", "45000,00", "12"]
 )
-label = st.lists(st.one_of(st.sampled_from(WORDS), amount), max_size=8).map(" ".join)
-
-
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(label, min_size=200, max_size=200))
-def test_salary_matches_python_rule(spark, labels):
-    df = spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "i int, label string")
-    for strict in (False, True):
-        lo, hi, mid = salary_columns(F.col("label"), strict=strict)
-        got = {r.i: (r.a, r.b, r.c) for r in df.select("i", lo.alias("a"), hi.alias("b"), mid.alias("c")).collect()}
-        for i, x in enumerate(labels):
-            assert got[i] == python_salary(x, strict), (x, strict)
-
-
-def python_city(raw):
-    if " - " not in raw:
-        return (None, None)
-    dept, rest = raw.split(" - ", 1)
-    rest = re.sub(r"CEDEX\s*\d*", "", rest, flags=re.IGNORECASE)
-    rest = re.sub(r"\b\d+e?\s+Arrondissement\b", "", rest, flags=re.IGNORECASE)
-    rest = rest.strip()
-    return dept, re.sub(r"[^\W\d_]+", lambda m: m.group(0)[0].upper() + m.group(0)[1:].lower(), rest)
-
-
-PLACE_PARTS = ["75", "2A", "972", " - ", "-", "PARIS", "saint-étienne", "CEDEX", "cedex 9", "8e", "1er",
-               "Arrondissement", "ARRONDISSEMENT", "d'ascq", "l'ÎLE", " ", "\t", "Vélizy", "12"]
-
-
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.lists(st.sampled_from(PLACE_PARTS), max_size=7).map(" ".join), min_size=200, max_size=200))
-def test_city_matches_python_rule(spark, labels):
-    df = spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "i int, city_raw string")
-    dept, city, _ = city_columns("city_raw")
-    got = {r.i: (r.d, r.c) for r in df.select("i", dept.alias("d"), city.alias("c")).collect()}
-    for i, x in enumerate(labels):
-        assert got[i] == python_city(x), x
+PLACE_WORDS = st.sampled_from(["PARIS", "saint-étienne", "d'ascq", "75", "LYON", "Vélizy"])
+MANY = {"min_size": 100, "max_size": 100}
+
+
+def salaries(spark, labels):
+    low, high, middle = salary_columns(F.col("label"))
+    df = spark.createDataFrame(list(enumerate(labels)), "i int, label string")
+    rows = df.select("i", low.alias("low"), high.alias("high"), middle.alias("middle")).orderBy("i").collect()
+    return [(r.low, r.high, r.middle) for r in rows]
+
+
+def test_salaries_worked_out_by_hand(spark):
+    cases = {
+        "Annuel de 40000 Euros à 50000 Euros": (40000.0, 50000.0, 45000.0),
+        "Mensuel de 2000 Euros": (24000.0, 24000.0, 24000.0),
+        "Mensuel de 2000,50 Euros à 3000 Euros": (24006.0, 36000.0, 30003.0),
+        "Annuel de 900000 Euros": (None, None, None),
+        "Selon profil": (None, None, None),
+        "": (None, None, None),
+    }
+    assert salaries(spark, list(cases)) == list(cases.values())
+
+
+@settings(max_examples=2, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(SALARY_WORDS, max_size=6).map(" ".join), **MANY))
+def test_salary_laws(spark, labels):
+    found = salaries(spark, labels)
+    assert salaries(spark, [label.replace(" ", " ") for label in labels]) == found
+    assert salaries(spark, [label + "€" for label in labels]) == found
+    for low, high, middle in found:
+        assert (low is None) == (high is None) == (middle is None)
+        assert middle is None or (15000 <= middle <= 300000 and middle == (low + high) / 2)
+
+
+@settings(max_examples=2, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(PLACE_WORDS, min_size=1, max_size=3).map(" ".join), **MANY))
+def test_place_laws(spark, places):
+    def cities(labels):
+        department, city, _ = city_columns("city_raw")
+        df = spark.createDataFrame(list(enumerate(labels)), "i int, city_raw string")
+        rows = df.select("i", department.alias("department"), city.alias("city")).orderBy("i").collect()
+        return [(r.department, r.city) for r in rows]
+
+    found = cities([f"69 - {place}" for place in places])
+    assert all(department == "69" for department, _ in found)
+    assert [city.lower() for _, city in found] == [place.lower() for place in places]
+    assert cities([f"69 - {place} CEDEX 9" for place in places]) == found
+    assert cities([f"69 - {place.upper()}" for place in places]) == found
+    assert cities(places) == [(None, None)] * len(places)

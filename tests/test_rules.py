@@ -186,8 +186,24 @@ def test_role_families(spark):
         ("Architecte Data", "architect"), ("Lead Data Engineer", "lead"), ("Chef de projet Data", "lead"),
         ("Data Scientist Senior", "senior"), ("Développeur Python confirmé", "senior"),
         ("Analyste SQL Junior", "junior"), ("Data Engineer", "other"), (None, "other"),
-        ("STAGE Architecte", "internship"),
+        ("STAGE Architecte", "internship"), ("Auditeur interne", "other"), ("Développeur Internet", "other"),
+        ("Responsable commercial international", "lead"), ("Apprentie comptable", "apprenticeship"),
     ]
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(titles)], "i int, title string")
     got = dict(df.select("i", role_family(F.col("title"))).collect())
     assert [got[i] for i in range(len(titles))] == [f for _, f in titles]
+
+
+def test_date_with_a_line_break_is_not_a_date(spark):
+    from offerlens.functions.dates import parse_instant
+
+    df = spark.createDataFrame([("2026-03-16T08:00:00Z\n",), ("2026-03-16T08:00:00Z",)], "t string")
+    assert [r[0] is None for r in df.select(parse_instant(F.col("t"))).collect()] == [True, False]
+
+
+def test_page_body_must_be_one_json_value(spark):
+    from offerlens.operators.pages import page_offers
+
+    good = '{"resultats":[{"id":"A"}]}'
+    df = spark.createDataFrame([(good,), (good + " trailing",), (good + "," + good,), ("",)], "body string")
+    assert page_offers(df).count() == 1

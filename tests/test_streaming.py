@@ -96,3 +96,13 @@ def test_running_counts_match_batch(spark, small_tables, scratch):
     assert dict(skill_totals(spark, paths["skills"]).collect()) == skills
     weeks = {(r.year, r.week): r["count"] for r in clean.groupBy("year", "week").count().collect()}
     assert {(r.year, r.week): r.nb_offres for r in week_totals(spark, paths["weeks"]).collect()} == weeks
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_tables, scratch):
+    from offerlens import jobs
+
+    for name in ("offers_raw", "offer_pages"):
+        table = spark.read.parquet(f"{small_tables}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.stream_dedup_offers, jobs.stream_ingest_pages, jobs.stream_skill_counts, jobs.stream_weekly_counts):
+        assert job(spark, scratch).count() == job(spark, small_tables).count() > 0
