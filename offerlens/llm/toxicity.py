@@ -29,7 +29,7 @@ EXAMPLES_PER_CLASS = 2_000
 TERMS = 2_000
 #: How unlikely a term's division between the classes is by chance (as a negative natural
 #: logarithm), and how many times the clean share its toxic share is.
-LEAST_SURPRISE, LEAST_RATIO = 7, 5
+LEAST_SURPRISE, LEAST_RATIO = 10, 5
 NEIGHBOURS = 15
 #: The vote on a text that nothing speaks about, and its weight as a sum of cosines.
 PRIOR, PRIOR_WEIGHT = 0.1, 0.5
