@@ -4,9 +4,11 @@ Documents with the same shingles form one class. The least member stands for its
 everything that follows. One-permutation hashing splits the range of hash values into bins and
 keeps the least shingle of each; empty bins borrow from others by a fixed sequence of bins (an
 optimal densification). Representatives that agree on a band of bins share a bucket. A bucket
-is searched as stars around the few members that share most buckets with others, which in a
-group of edited copies is the original, so candidates grow with the members and not with their
-pairs. Every candidate is confirmed on full shingle sets.
+is first searched as stars around the few members that share most buckets with others, which in
+a group of edited copies is the original, so candidates grow with the members and not with their
+pairs. Members that are still in different groups are then searched around new hubs, until every
+pair of a bucket is linked, directly or through others, or compared. Every candidate is confirmed
+on full shingle sets.
 """
 
 from __future__ import annotations
@@ -22,7 +24,10 @@ from offerlens.llm.storage import read_table, stored
 from offerlens.llm.words import BASE, Words, blocks, distinct, mixed, shingles_of, words_of
 
 BINS, BANDS, ROWS = 256, 42, 6
-HUBS = 2
+#: Hubs of a bucket in the first round, how many times more each later round has, and the most in any round.
+HUBS, MORE_HUBS, MOST_HUBS = 2, 8, 999
+#: Members of a bucket that one task compares with the hubs at a time, about.
+BLOCK_MEMBERS = 512
 
 
 def bin_minima(sets: Words) -> np.ndarray:
@@ -77,19 +82,62 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
-def star_candidates(representatives: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of representatives in a common bucket, one of them a hub of the bucket."""
-    banded = representatives.select("doc_id", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").count().where("count > 1"), "buckets")
-    members = stored(banded.join(shared, "band"), "members")
-    degrees = stored(members.groupBy("doc_id").agg(F.sum("count").alias("degree")), "degrees")
-    by_degree = Window.partitionBy("band").orderBy(F.desc("degree"), "doc_id")
-    ranked = members.join(degrees, "doc_id").withColumn("rank", F.row_number().over(by_degree))
-    hubs = stored(ranked.where(F.col("rank") <= HUBS).select("band", F.col("doc_id").alias("hub")), "hubs")
-    pairs = members.join(hubs, "band").where("doc_id != hub")
+def star_candidates(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of a hub and a member of its bucket that are in different components.
+
+    Pairs are left out if one has too few shingles to share ``percent`` percent with the other.
+    """
+    parts = F.ceil(F.col("count") / BLOCK_MEMBERS)
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
+    spread = hubs.select(
+        "band", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
+        F.col("doc_id").alias("hub"), F.col("component").alias("hub_component"), F.col("n_shingles").alias("hub_shingles"),
+    )
+    fewer, more = F.least("n_shingles", "hub_shingles"), F.greatest("n_shingles", "hub_shingles")
+    pairs = dealt.join(spread, ["band", "part"]).where((F.col("component") != F.col("hub_component")) & (100 * fewer >= percent * more))
     return pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
 
+def linked(docs: DataFrame, representatives: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id`` and ``component`` of the representatives that are linked with others.
+
+    In each round the hubs of a bucket are compared with all its other members and then leave it.
+    A bucket is done when the members left in it are in one component.
+    """
+    banded = representatives.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    shared = stored(banded.groupBy("band").count().where("count > 1"), "buckets")
+    members = stored(banded.join(shared, "band").withColumn("component", F.col("doc_id")), "members")
+    degrees = stored(members.groupBy("doc_id").agg((-F.sum("count")).alias("turn")), "degrees")
+    ranked, most, compared, found = members.join(degrees, "doc_id"), HUBS, None, None
+    by_turn = Window.partitionBy("band").orderBy("turn", "doc_id")
+    while True:
+        hubs = ranked.withColumn("rank", F.row_number().over(by_turn)).where(F.col("rank") <= most)
+        hubs = stored(hubs.select("band", "doc_id", "count", "component", "n_shingles"), "hubs")
+        candidates = star_candidates(members, hubs, percent)
+        if compared is not None:
+            candidates = candidates.join(compared, ["a", "b"], "left_anti")
+        candidates = stored(candidates, "candidates")
+        compared = candidates if compared is None else compared.union(candidates)
+        links = stored(confirmed(docs, candidates, words, percent), "links")
+        if found is None:
+            found = components(links)
+        elif not links.isEmpty():
+            found = components(links.union(found.where("id != component").select("component", "id").toDF("a", "b")))
+        # Small components go first: once they have been compared, only one large component is left.
+        sizes = found.groupBy("component").agg(F.count("*").alias("turn"))
+        labels = stored(found.join(sizes, "component").select(F.col("id").alias("doc_id"), "component", "turn"), "labels")
+        left = members.select("band", "doc_id", "n_shingles").join(hubs.select("band", "doc_id"), ["band", "doc_id"], "left_anti")
+        left = left.join(labels, "doc_id", "left").select(
+            "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), F.coalesce("turn", F.lit(1)).alias("turn")
+        )
+        split = left.groupBy("band").agg(F.count("*").alias("count"), F.min("component").alias("least"), F.max("component").alias("last"))
+        split = stored(split.where("least < last").select("band", "count"), "open-buckets")
+        if split.isEmpty():
+            return found
+        ranked = members = stored(left.join(split, "band"), "members")
+        most = min(most * MORE_HUBS, MOST_HUBS)
+
+
 def confirmed(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """The candidates whose full shingle sets share at least ``percent`` percent of their union."""
 
@@ -149,11 +197,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketched = stored(sketches(docs, words), "sketches")
     classes = sketched.where("n_shingles > 0").groupBy("key", "key2", "n_shingles").agg(F.min("doc_id").alias("first"))
     classes = stored(classes, "classes")
-    representatives = sketched.select("doc_id", "bands").join(
+    representatives = sketched.select("doc_id", "n_shingles", "bands").join(
         classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"
     )
-    candidates = stored(star_candidates(representatives), "candidates")
-    found = components(confirmed(docs, candidates, words, percent))
+    found = linked(docs, representatives, words, percent)
     reached = stored(
         classes.join(found.withColumnRenamed("id", "first"), "first", "left").select(
             "key", "key2", "n_shingles", F.coalesce("component", "first").alias("component")

@@ -45,6 +45,16 @@ def test_matches_brute_force(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in rows) and len(rows) == len(texts)
 
 
+def test_letters_without_an_original(spark):
+    # Made-up letters: a common text and a choice of optional paragraphs, so none is like all others.
+    rng = random.Random(11)
+    common = " ".join(f"c{i}" for i in range(200))
+    paragraphs = [" ".join(f"p{k}x{i}" for i in range(14)) for k in range(10)]
+    texts = {i: " ".join([common, *(p for p in paragraphs if rng.random() < 0.5)]) for i in range(150)}
+    rows = near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts, 3, 85)
+
+
 def test_components_of_a_long_chain(spark):
     ids = list(range(40))
     random.Random(3).shuffle(ids)
