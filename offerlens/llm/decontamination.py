@@ -7,7 +7,7 @@ value of the question always became the same value in the document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.storage import read_table, stored
-from offerlens.llm.words import Hasher, Words, blocks, bounds, shingles_of
+from offerlens.llm.words import Hasher, Words, blocks, bounds, mixed, shingles_of
 
 #: Letters, digits and all characters beyond ASCII belong to words here.
 BETWEEN_WORDS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
@@ -25,6 +25,8 @@ UNITS = (
     "year years cent cents dollar dollars euro euros percent degrees mph kmh watt watts volt volts"
 ).split()
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
+#: Sets windows of exact words apart from templates.
+EXACT = np.uint64(4)
 
 WINDOW_WORDS = 8
 #: Windows with fewer words besides placeholders say too little.
@@ -42,48 +44,68 @@ def hashes_of(words: list[str]) -> np.ndarray:
 UNIT_HASHES = np.sort(hashes_of(UNITS))
 
 
-def template_windows(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, first word and hash of each template window, all word hashes, and which are placeholders.
-
-    A text with fewer than WINDOW_WORDS words is one window.
-    """
+def template_words(data: np.ndarray, at: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of the texts as templates, their own hashes, and which are placeholders."""
     starts, ends = bounds(data, at, BETWEEN_WORDS)
     hashes = Hasher(data).hashes(starts, ends)
-    counts = np.diff(np.searchsorted(starts, at))
     first = data[starts]
     number = (first >= 48) & (first <= 57)
     name = (first >= 65) & (first <= 90)
     place = np.minimum(np.searchsorted(UNIT_HASHES, hashes), len(UNIT_HASHES) - 1)
     unit = (UNIT_HASHES[place] == hashes) & np.append(False, number[:-1])[: len(hashes)]
     template = np.select([number, name, unit], [NUMBER, NAME, UNIT], hashes)
-    slot = number | name | unit
-    windows = shingles_of(Words(template, counts), WINDOW_WORDS)
+    return Words(template, np.diff(np.searchsorted(starts, at))), hashes, number | name | unit
+
+
+def windows_in(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, first word and hash of each run of ``length`` words; shorter texts have none."""
+    windows = shingles_of(words, length)
     offsets = np.arange(len(windows.hashes)) - np.repeat(windows.ends - windows.counts, windows.counts)
-    begin = np.repeat(np.cumsum(counts) - counts, windows.counts) + offsets
-    plain = np.append(0, np.cumsum(~slot))
-    length = np.minimum(WINDOW_WORDS, counts[windows.owners])
-    telling = plain[np.minimum(begin + length, len(slot))] - plain[begin] >= np.minimum(PLAIN_WORDS, length)
-    return windows.owners[telling], begin[telling], windows.hashes[telling], hashes, slot
+    begin = np.repeat(words.ends - words.counts, windows.counts) + offsets
+    whole = words.counts[windows.owners] >= length
+    return windows.owners[whole], begin[whole], windows.hashes[whole]
+
 
+def windows_of(texts: DataFrame, key: str, shapes: Sequence[tuple[int, bool]] | None = None, known=None) -> DataFrame:
+    """``key``, ``window``, its ``length``, whether it is ``exact``, and the hashes of its ``slots`` values.
 
-def windows_of(texts: DataFrame, key: str, known=None) -> DataFrame:
-    """``key``, ``window`` and the hashes of its ``slots`` values; only windows that ``known`` may hold."""
+    Without ``shapes``, a text with fewer than WINDOW_WORDS words is one window, and a text whose
+    templates all say too little has windows of its exact words, without slots. ``shapes`` are the
+    lengths and kinds of windows to cut from every text, and only those that ``known`` may hold are kept.
+    """
+    wanted = shapes or [(length, exact) for exact in (False, True) for length in range(1, WINDOW_WORDS + 1)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place, data, at in blocks(batch["text"]):
-                owners, begin, windows, hashes, slot = template_windows(data, at)
-                if known is not None:
-                    near = known.value[windows % np.uint64(FILTER_SIZE)]
-                    owners, begin, windows = owners[near], begin[near], windows[near]
-                values = [hashes[i : i + WINDOW_WORDS][slot[i : i + WINDOW_WORDS]].view(np.int64) for i in begin]
-                ids = batch[key].take(pa.array(owners + place.start))
-                columns = [ids, pa.array(windows.view(np.int64)), pa.array(values, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, [key, "window", "slots"])
+                template, hashes, slot = template_words(data, at)
+                plain = np.append(0, np.cumsum(~slot))
+                told = np.zeros(len(template.counts), bool)
+                for length, exact in wanted:
+                    owners, begin, windows = windows_in(Words(hashes, template.counts) if exact else template, length)
+                    if exact:
+                        windows = mixed(windows + EXACT)
+                        keep = np.ones(len(windows), bool)
+                    else:
+                        keep = plain[begin + length] - plain[begin] >= min(PLAIN_WORDS, length)
+                    if shapes is None:
+                        keep &= np.minimum(template.counts, WINDOW_WORDS)[owners] == length
+                        if exact:
+                            keep &= ~told[owners]
+                        else:
+                            told[owners[keep]] = True
+                    if known is not None:
+                        keep &= known.value[windows % np.uint64(FILTER_SIZE)]
+                    owners, begin, windows = owners[keep], begin[keep], windows[keep]
+                    values = [hashes[i : i + length][slot[i : i + length] & (not exact)].view(np.int64) for i in begin]
+                    ids = batch[key].take(pa.array(owners + place.start))
+                    kinds = [pa.array(np.full(len(begin), length)), pa.array(np.full(len(begin), exact))]
+                    columns = [ids, pa.array(windows.view(np.int64)), *kinds, pa.array(values, pa.list_(pa.int64()))]
+                    yield pa.RecordBatch.from_arrays(columns, [key, "window", "length", "exact", "slots"])
 
     source = texts.select(key, "text")
     kind = source.schema[key].dataType.simpleString()
-    return source.mapInArrow(cut, f"{key} {kind}, window long, slots array<long>")
+    return source.mapInArrow(cut, f"{key} {kind}, window long, length long, exact boolean, slots array<long>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -105,8 +127,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # At most FILTER_SIZE distinct places.
     for batch in items.select("window").mapInArrow(bits, "place long").distinct().toArrow().to_batches():
         table[batch["place"].to_numpy()] = True
-    found = windows_of(docs, "doc_id", spark.sparkContext.broadcast(table))
-    matched = found.join(items.withColumnRenamed("slots", "values"), "window")
+    # At most two kinds of each length up to WINDOW_WORDS.
+    shapes = [tuple(row) for row in items.select("length", "exact").distinct().collect()] or [(WINDOW_WORDS, False)]
+    found = windows_of(docs, "doc_id", shapes, spark.sparkContext.broadcast(table)).select("doc_id", "window", "slots")
+    matched = found.join(items.select("item_id", "window", F.col("slots").alias("values")), "window")
     pairs = F.transform(F.arrays_zip("values", "slots"), lambda pair: F.struct(pair["values"], pair["slots"]))
     sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
     held = matched.groupBy("doc_id", "item_id").agg(

@@ -107,6 +107,15 @@ def test_leaks(spark):
     assert [r.doc_id for r in held.collect()] == [2]
 
 
+def test_leaks_of_short_questions_and_of_numbers(spark):
+    short, numbers = "what is the boiling point", "Add 12 34 56 78 90 11 22 33 44 and 55"
+    around = texts(8, 2, 100)
+    rows = [(1, f"{around[0]} {short} {around[1]}"), (2, f"{around[0]} {numbers} {around[1]}"), (3, numbers.replace("56", "57")), (4, around[0])]
+    benchmark = spark.createDataFrame([(1, short), (2, numbers)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2)]
+
+
 def test_fingerprints(spark):
     words = texts(9, 1, 800)[0].split() + [f"x{i}" for i in range(400)]
     half = " ".join(words[: len(words) // 2] + [f"y{i}" for i in range(len(words) - len(words) // 2)])
