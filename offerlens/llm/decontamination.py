@@ -1,18 +1,21 @@
 """Benchmark questions in a corpus, also with other numbers, names and units put in.
 
 Texts are read as templates: numbers, capitalised words and units count as placeholders. A
-document holds a question if most template windows of the question occur in it, and if one
-value of the question always became the same value in the document.
+document holds a question if most template windows of the question occur in it, and if in one
+place of the document each value of the question always became the same value.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlens.llm.storage import read_table, stored
 from offerlens.llm.words import Hasher, Words, blocks, bounds, mixed, shingles_of
@@ -67,7 +70,9 @@ def windows_in(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def windows_of(texts: DataFrame, key: str, shapes: Sequence[tuple[int, bool]] | None = None, known=None) -> DataFrame:
-    """``key``, ``window``, its ``length``, whether it is ``exact``, and the hashes of its ``slots`` values.
+    """``key``, ``window``, its ``length``, whether it is ``exact``, where it is ``at``, and the hashes of its ``slots`` values.
+
+    Only differences of ``at`` within a text have a meaning, in words.
 
     Without ``shapes``, a text with fewer than WINDOW_WORDS words is one window, and a text whose
     templates all say too little has windows of its exact words, without slots. ``shapes`` are the
@@ -99,20 +104,48 @@ def windows_of(texts: DataFrame, key: str, shapes: Sequence[tuple[int, bool]] |
                     owners, begin, windows = owners[keep], begin[keep], windows[keep]
                     values = [hashes[i : i + length][slot[i : i + length] & (not exact)].view(np.int64) for i in begin]
                     ids = batch[key].take(pa.array(owners + place.start))
-                    kinds = [pa.array(np.full(len(begin), length)), pa.array(np.full(len(begin), exact))]
+                    kinds = [pa.array(np.full(len(begin), length)), pa.array(np.full(len(begin), exact)), pa.array(begin)]
                     columns = [ids, pa.array(windows.view(np.int64)), *kinds, pa.array(values, pa.list_(pa.int64()))]
-                    yield pa.RecordBatch.from_arrays(columns, [key, "window", "length", "exact", "slots"])
+                    yield pa.RecordBatch.from_arrays(columns, [key, "window", "length", "exact", "at", "slots"])
 
     source = texts.select(key, "text")
     kind = source.schema[key].dataType.simpleString()
-    return source.mapInArrow(cut, f"{key} {kind}, window long, length long, exact boolean, slots array<long>")
+    return source.mapInArrow(cut, f"{key} {kind}, window long, length long, exact boolean, at long, slots array<long>")
+
+
+def consistency(matches: list[dict]) -> float:
+    """The share of an item's values that became one value each, in the place of the document where it is highest.
+
+    An occurrence of the item has its windows equally far from where the item has them. Where words
+    were added or left out, the nearest match of a window counts.
+    """
+    windows = defaultdict(list)
+    for match in sorted(matches, key=lambda match: match["shift"]):
+        windows[match["window"]].append((match["shift"], list(zip(match["values"], match["slots"], strict=True))))
+    best = 0.0
+    for shift in {match["shift"] for match in matches}:
+        pairs = set()
+        for places in windows.values():
+            after = bisect_left(places, shift, key=lambda place: place[0])
+            nearest = min(places[max(after - 1, 0) : after + 1], key=lambda place: abs(place[0] - shift))
+            pairs.update(nearest[1])
+        best = max(best, len({value for value, _ in pairs}) / len(pairs) if pairs else 1.0)
+        if best == 1:
+            break
+    return best
+
+
+@F.arrow_udf(T.DoubleType())
+def most_consistent(matches: pa.Array) -> pa.Array:
+    return pa.array([consistency(each.as_py()) for each in matches], pa.float64())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it holds: ``doc_id``, ``item_id``, ``covered``, ``consistent``.
 
     ``covered`` is the share of the item's template windows found in the document, and
-    ``consistent`` the share of its values that became one value each. Null and empty texts hold
+    ``consistent`` the share of its values that became one value each, in the place of the document
+    where that share is highest. Null and empty texts hold
     nothing and are held by nothing; items with the same text are all reported.
     """
     spark = docs.sparkSession
@@ -129,23 +162,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         table[batch["place"].to_numpy()] = True
     # At most two kinds of each length up to WINDOW_WORDS.
     shapes = [tuple(row) for row in items.select("length", "exact").distinct().collect()] or [(WINDOW_WORDS, False)]
-    found = windows_of(docs, "doc_id", shapes, spark.sparkContext.broadcast(table)).select("doc_id", "window", "slots")
-    matched = found.join(items.select("item_id", "window", F.col("slots").alias("values")), "window")
-    pairs = F.transform(F.arrays_zip("values", "slots"), lambda pair: F.struct(pair["values"], pair["slots"]))
+    found = windows_of(docs, "doc_id", shapes, spark.sparkContext.broadcast(table)).select("doc_id", "window", "at", "slots")
+    known = items.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("values"))
+    match = F.struct("window", (F.col("at") - F.col("item_at")).alias("shift"), "values", "slots")
     sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
-    held = matched.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("window").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+    held = found.join(known, "window").groupBy("doc_id", "item_id").agg(
+        F.count_distinct("window").alias("found"), F.collect_list(match).alias("matches")
     )
-    values = F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["values"])))
+    covered = held.join(stored(sizes, "benchmark-sizes"), "item_id").withColumn("covered", F.col("found") / F.col("windows"))
     return (
-        held.join(stored(sizes, "benchmark-sizes"), "item_id")
-        .select(
-            "doc_id",
-            "item_id",
-            (F.col("found") / F.col("windows")).alias("covered"),
-            F.when(F.size("pairs") > 0, values / F.size("pairs")).otherwise(1.0).alias("consistent"),
-        )
-        .where((F.col("covered") >= LEAST_COVERED) & (F.col("consistent") >= LEAST_CONSISTENT))
+        covered.where(F.col("covered") >= LEAST_COVERED)
+        .select("doc_id", "item_id", "covered", most_consistent("matches").alias("consistent"))
+        .where(F.col("consistent") >= LEAST_CONSISTENT)
     )
 
 

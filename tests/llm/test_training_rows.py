@@ -107,6 +107,14 @@ def test_leaks(spark):
     assert [r.doc_id for r in held.collect()] == [2]
 
 
+def test_leaks_beside_variants(spark):
+    item = "A train leaves Lyon with 120 passengers and at the next stop 35 of them get off before it goes on for 40 km"
+    variants = [item.replace("120", a).replace("35", b).replace("Lyon", c) for a, b, c in (("300", "77", "Oslo"), ("90", "12", "Rome"))]
+    docs = spark.createDataFrame([(1, " ".join([variants[0], item, variants[1]])), (2, " ".join(variants))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.consistent) for r in found) == [(1, 1.0), (2, 1.0)]
+
+
 def test_leaks_of_short_questions_and_of_numbers(spark):
     short, numbers = "what is the boiling point", "Add 12 34 56 78 90 11 22 33 44 and 55"
     around = texts(8, 2, 100)
