@@ -12,11 +12,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import collection, fields, insights, kpis, model, quality
+from offerlens.operators import collection, employers, fields, insights, kpis, model, quality, reach, terms
 from offerlens.operators import pages as page_ops
 from offerlens.operators.clean import clean_offers as _clean_offers
 from offerlens.operators.dedup import dedup_offers as _dedup
-from offerlens.plans import stages
+from offerlens.plans import dashboard, history, stages
 from offerlens.session import fresh_dir
 from offerlens.sources import files
 from offerlens.sources.tables import collection_runs, communes, offer_pages, offers_raw, table_path
@@ -413,6 +413,26 @@ def repost_rate_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collection.repost_rate_by_company(offers_raw(spark, tables_dir))
 
 
+def open_offers_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers open, newly created and last seen per ISO week."""
+    return collection.open_offers_by_week(offers_raw(spark, tables_dir))
+
+
+def jobs_within_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every commune, the offers within 30 km and their median salary."""
+    return reach.jobs_within_reach(offers_raw(spark, tables_dir), communes(spark, tables_dir))
+
+
+def description_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers and employers using each word and two-word phrase of the descriptions."""
+    return terms.description_terms(clean_offers(spark, tables_dir))
+
+
+def employer_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One common name for all spellings of each employer."""
+    return employers.employer_registry(fact_offers(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------- pages and stages
 
 
@@ -494,6 +514,19 @@ def run_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.run_all_stages(spark, table, offer_pages(spark, tables_dir), folder)
 
 
+def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the clean offers once and write the ten tables behind the dashboard from them."""
+    return dashboard.refresh_dashboard(spark, clean_offers(spark, tables_dir), fresh_dir(spark, "refresh_dashboard"))
+
+
+def offer_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of each offer's title, contract and salary, up to the landed pages."""
+    table = history.OfferHistory(fresh_dir(spark, "offer_change_history"))
+    table.start(offers_raw(spark, tables_dir))
+    table.update(offer_pages(spark, tables_dir))
+    return table.read(spark)
+
+
 # --------------------------------------------------------------------------- streams
 
 
@@ -507,7 +540,7 @@ def _stream_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stream_dedup_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw offers read as a file stream, first arrivals forwarded exactly once."""
+    """Raw offers read as a file stream: the first arrival of each id, however late it lands."""
     from offerlens.schemas import RAW
     from offerlens.streaming.arrivals import read_sink, start_offer_stream
 
@@ -516,7 +549,7 @@ def stream_dedup_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _landed(tables_dir, "offers_raw"), f"{folder}/offers", f"{folder}/checkpoint"
     )
     query.awaitTermination()
-    return read_sink(spark, f"{folder}/offers", RAW)
+    return read_sink(spark, f"{folder}/offers", RAW, order=["ingest_seq"])
 
 
 def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.dates import iso_calendar, parse_instant, utc_date
 from offerlens.functions.text import ustrip
 from offerlens.operators.dedup import dedup_offers
+from offerlens.operators.medians import exact_medians
 from offerlens.operators.pages import page_offers
 from offerlens.operators.stats import count_true, pct, rows
 
@@ -34,20 +35,23 @@ def daily_arrivals(raw: DataFrame) -> DataFrame:
 
 
 def arrival_lag_by_week(raw: DataFrame, late_hours: float = 720.0) -> DataFrame:
-    """Hours from creation to collection per ISO creation week: count, exact median, late offers."""
+    """Hours from creation to collection per ISO creation week: count, exact median, late offers.
+
+    Most lags are different, and one week may hold a large share of all offers, so the medians come
+    from a distributed selection.
+    """
     offers = dedup_offers(raw).select(
         parse_instant(F.col("dateCreation")).alias("_created"), "collected_at"
     ).filter(F.col("_created").isNotNull())
     year, week, _ = iso_calendar(F.col("_created"))
     lag = (F.unix_micros("collected_at") - F.unix_micros("_created")) / F.lit(MICROS_PER_HOUR)
-    return (
-        offers.select(year.alias("year"), week.alias("week"), lag.alias("lag"))
-        .groupBy("year", "week")
-        .agg(
-            rows().alias("nb_offres"),
-            F.median("lag").alias("median_lag_hours"),
-            count_true(F.col("lag") > F.lit(late_hours)).alias("late_offres"),
-        )
+    lags = offers.select(year.alias("year"), week.alias("week"), lag.alias("lag"))
+    counts = lags.groupBy("year", "week").agg(
+        rows().alias("nb_offres"), count_true(F.col("lag") > F.lit(late_hours)).alias("late_offres")
+    )
+    medians = exact_medians(lags, ["year", "week"], "lag", "median_lag_hours")
+    return counts.join(medians, ["year", "week"], "left").select(
+        "year", "week", "nb_offres", "median_lag_hours", "late_offres"
     )
 
 
@@ -168,3 +172,50 @@ def offer_lifetime(raw: DataFrame) -> DataFrame:
         ((F.unix_micros("last_update") - F.unix_micros("date_creation")) / day).alias("days_to_last_update"),
         ((F.unix_micros("last_seen") - F.unix_micros("date_creation")) / day).alias("days_to_last_seen"),
     )
+
+
+def monday(day: Column) -> Column:
+    """The first day of a date's ISO week."""
+    return F.date_sub(day, F.weekday(day))
+
+
+def open_offers_by_week(raw: DataFrame) -> DataFrame:
+    """Offers open in each ISO week, those created in it and those last seen in it.
+
+    An offer is open from the week of its creation to that of its last receipt. Only the starts and ends
+    are counted; running sums of the two give the offers that are open, also in weeks without either.
+    """
+    life = offer_lifetime(raw).filter(F.col("date_creation").isNotNull())
+    first = monday(utc_date(F.col("date_creation")))
+    spans = life.select(first.alias("first"), F.greatest(first, monday(utc_date(F.col("last_seen")))).alias("last"))
+    events = spans.select(F.explode(F.array(
+        F.struct(F.col("first").alias("week_start"), F.lit(1).alias("new"), F.lit(0).alias("gone")),
+        F.struct(F.col("last").alias("week_start"), F.lit(0).alias("new"), F.lit(1).alias("gone")),
+    )).alias("event")).select("event.*")
+    weeks = events.groupBy("week_start").agg(F.sum("new").alias("new"), F.sum("gone").alias("gone"))
+
+    # One row per week with an event: the calendar bounds what this window holds, not the offers.
+    by_week = Window.orderBy("week_start")
+    left = F.sum(F.col("new") - F.col("gone")).over(by_week)
+    running = weeks.select("*", left.alias("left"), F.lead("week_start").over(by_week).alias("next"))
+    quiet = F.when(
+        (F.col("left") > 0) & (F.col("next") > F.date_add("week_start", 7)),
+        F.sequence(F.date_add("week_start", 7), F.date_sub("next", 7), F.expr("interval 7 days")),
+    )
+    listed = running.select(
+        F.explode(F.concat(
+            F.array(F.struct("week_start", (F.col("left") + F.col("gone")).alias("open"), "new", "gone")),
+            F.transform(
+                F.coalesce(quiet, F.array().cast("array<date>")),
+                lambda day: F.struct(
+                    day.alias("week_start"), F.col("left").alias("open"),
+                    F.lit(0).cast("long").alias("new"), F.lit(0).cast("long").alias("gone"),
+                ),
+            ),
+        )).alias("row")
+    ).select("row.*")
+    return listed.select(
+        F.extract(F.lit("YEAROFWEEK"), F.col("week_start")).cast("long").alias("year"),
+        F.weekofyear("week_start").cast("long").alias("week"),
+        F.col("open").alias("open_offres"), F.col("new").alias("new_offres"), F.col("gone").alias("last_seen_offres"),
+    )

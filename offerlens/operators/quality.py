@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,9 +87,11 @@ def latest_offer_version(raw: DataFrame) -> DataFrame:
     return latest.select("id", "ingest_seq", "date_actualisation", "intitule", "salary_label")
 
 
-def commune_enrichment(raw: DataFrame, communes: DataFrame) -> DataFrame:
+def commune_enrichment(raw: DataFrame, communes: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
     """Attach the reference commune of each offer and fill missing coordinates from it.
 
+    ``keep`` adds columns taken from the raw row of the offer.
+
     ``communes`` is a fixed reference list; the planner broadcasts it when its measured
     size is under the broadcast threshold and uses a shuffle join otherwise.
     """
@@ -96,6 +100,7 @@ def commune_enrichment(raw: DataFrame, communes: DataFrame) -> DataFrame:
         F.col("lieuTravail.commune").alias("commune_code"),
         F.col("lieuTravail.latitude").alias("_lat"),
         F.col("lieuTravail.longitude").alias("_lon"),
+        *keep,
     )
     ref = communes.select(
         F.col("commune_code").alias("_code"), F.col("name").alias("commune_name"), "department_code",
@@ -109,6 +114,7 @@ def commune_enrichment(raw: DataFrame, communes: DataFrame) -> DataFrame:
         F.when(own, F.col("_lat")).when(matched, F.col("_clat")).alias("latitude"),
         F.when(own, F.col("_lon")).when(matched, F.col("_clon")).alias("longitude"),
         F.when(own, F.lit("offer")).when(matched, F.lit("commune")).alias("coords_source"),
+        *offers.columns[4:],
     )
 
 

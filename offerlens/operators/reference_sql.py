@@ -626,3 +626,74 @@ reach(id, r) AS (
 ),
 components AS (SELECT id, min(r) AS cluster_id FROM reach GROUP BY id)
 SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM components"""
+
+# --------------------------------------------------------------------------- stock, reach, terms, history
+
+OPEN_OFFERS_BY_WEEK = over_offer_views("""
+, seen AS (SELECT id, max(timezone('UTC', collected_at)) AS last_seen FROM offers_raw GROUP BY id),
+spans AS (
+    SELECT date_trunc('week', date_creation) AS first, greatest(date_trunc('week', date_creation), date_trunc('week', last_seen)) AS last
+    FROM clean_offers JOIN seen USING (id) WHERE date_creation IS NOT NULL
+),
+open_weeks AS (SELECT first, last, unnest(generate_series(first, last, INTERVAL 7 DAY)) AS monday FROM spans)
+SELECT CAST(isoyear(monday) AS BIGINT) AS year, CAST(week(monday) AS BIGINT) AS week, count(*) AS open_offres,
+       count(*) FILTER (WHERE monday = first) AS new_offres, count(*) FILTER (WHERE monday = last) AS last_seen_offres
+FROM open_weeks GROUP BY monday""")
+
+JOBS_WITHIN_REACH = COMMUNE_ENRICHMENT.replace("SELECT d.id,", ", placed AS (SELECT d.id,", 1) + """),
+paid AS (
+    SELECT placed.latitude AS lat, placed.longitude AS lon, o.salary_median
+    FROM placed JOIN clean_offers o USING (id)
+    WHERE placed.latitude BETWEEN -90 AND 90 AND placed.longitude BETWEEN -180 AND 180
+),
+within AS (
+    SELECT c.commune_code, p.salary_median FROM communes c, paid p
+    WHERE 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(p.lat - c.latitude) / 2), 2)
+        + cos(radians(c.latitude)) * cos(radians(p.lat)) * pow(sin(radians(p.lon - c.longitude) / 2), 2)))) <= 30
+)
+SELECT c.commune_code, any_value(c.name) AS name, count(w.commune_code) AS nb_offres, round(median(w.salary_median), 0) AS median_salary
+FROM communes c LEFT JOIN within w USING (commune_code) GROUP BY c.commune_code"""
+
+DESCRIPTION_TERMS = over_offer_views("""
+, worded AS (
+    SELECT row_number() OVER () AS offer, company_name, regexp_extract_all(lower(description), '[\\p{L}\\p{Nd}]+') AS words FROM clean_offers
+),
+used AS (
+    SELECT offer, company_name, unnest(words) AS term FROM worded
+    UNION
+    SELECT offer, company_name, unnest(list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])) FROM worded
+)
+SELECT term, count(*) AS nb_offres, count(DISTINCT nullif(company_name, '')) AS nb_companies FROM used GROUP BY term""")
+
+OFFER_CHANGE_HISTORY = _PAGE_OFFERS + f"""
+, received AS (
+    SELECT id, 0 AS origin, NULL AS fetched_at, NULL AS source_file, ingest_seq AS position, intitule, typeContrat, salaire, collected_at AS received_at
+    FROM offers_raw QUALIFY row_number() OVER (PARTITION BY ingest_seq) = 1
+    UNION ALL
+    SELECT id, 1, fetched_at, source_file, position, intitule, typeContrat, salaire, fetched_at FROM page_offers
+),
+valued AS (
+    SELECT *, intitule AS title, coalesce(upper(regexp_replace(typeContrat, {STRIP}, '', 'g')), '') AS contract_type,
+           coalesce(salaire.libelle, '') AS salary_label,
+           row_number() OVER (PARTITION BY id ORDER BY origin, fetched_at, source_file, position) AS place
+    FROM received WHERE id IS NOT NULL
+),
+changes AS (
+    SELECT a.* FROM valued a LEFT JOIN valued b ON b.id = a.id AND b.place = a.place - 1
+    WHERE b.id IS NULL OR (a.title, a.contract_type, a.salary_label) IS DISTINCT FROM (b.title, b.contract_type, b.salary_label)
+)
+SELECT id, row_number() OVER later AS version, title, contract_type, salary_label, received_at AS valid_from, lead(received_at) OVER later AS valid_to
+FROM changes WINDOW later AS (PARTITION BY id ORDER BY place)"""
+
+#: What refreshing the dashboard reports, from the statements of the ten reports.
+DASHBOARD_REPORTS = {
+    "kpi_cards": (KPI_CARDS, False), "kpi_top_skills": (KPI_TOP_SKILLS, True), "salary_by_role": (SALARY_BY_ROLE, True),
+    "offers_map": (OFFERS_MAP, True), "kpi_contract_type": (KPI_CONTRACT_TYPE, True), "kpi_weekly_trend": (KPI_WEEKLY_TREND, True),
+    "remote_premium": (REMOTE_PREMIUM, False), "top_regional_markets": (TOP_REGIONAL_MARKETS, True),
+    "weekly_peak": (WEEKLY_PEAK, True), "data_coverage": (DATA_COVERAGE, False),
+}
+REFRESH_DASHBOARD = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*) AS row_count, "
+    + ("CAST(coalesce(sum(nb_offres), 0) AS BIGINT)" if counted else "CAST(NULL AS BIGINT)") + f" AS offers FROM ({sql})"
+    for name, (sql, counted) in DASHBOARD_REPORTS.items()
+)

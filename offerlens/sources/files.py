@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,6 +36,16 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return df
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a Parquet folder, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_raw(df: DataFrame, path: str) -> bool:
     """Overwrite the nested raw offer table; writes nothing when there are no rows."""
     return write_parquet(df, path, skip_empty=True)

@@ -5,9 +5,13 @@ goes to a ``foreachBatch`` handler that
 
 1. keeps the first arrival of each id within the batch (partial ``WindowGroupLimit`` before
    the shuffle, so a hot id costs one row per task),
-2. drops ids the sink already holds from earlier batches (no time limit: an id seen once is
-   never forwarded again; all null ids form one key), and
-3. writes the new first arrivals to ``<sink>/batch_id=<n>``, replacing that folder.
+2. drops rows whose id the sink already holds from an earlier arrival (no time limit; all null
+   ids form one key), and
+3. writes the others to ``<sink>/batch_id=<n>``, replacing that folder.
+
+Files may land in any order. An offer that lands later but arrived earlier is written too, and
+``read_sink`` gives the earliest arrival of each id, so the result doesn't depend on the order. Pages
+land in the order of their retrieval; there, an id that is held is never written again.
 
 Spark records the batch's input offsets in the checkpoint before running it and marks it
 committed after the handler returns. A batch interrupted by a stop or a lost executor is
@@ -15,7 +19,8 @@ re-run with the same id and the same input after a restart, and step 3 replaces
 partial output, so no row is lost or written twice.
 
 Derived running results (counts per skill or per week) are written the same way, as one
-partial aggregate per batch, and read as the sum over batches.
+partial aggregate per batch, and read as the sum over batches; the counts of a row that is replaced
+are subtracted.
 """
 
 from __future__ import annotations
@@ -34,6 +39,8 @@ from offerlens.operators.pages import flatten_pages
 from offerlens.schemas import OFFER_FIELDS, OFFER_PAGES, RAW
 
 BATCH = "batch_id"
+#: The column that holds the counts of a derived result.
+COUNT = "nb_offres"
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -57,20 +64,41 @@ class FirstArrivalWriter:
     prepare: Callable[[DataFrame], DataFrame] | None = None
     derived: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = field(default_factory=dict)
 
+    @property
+    def replaces(self) -> bool:
+        """Whether the sink tells when its rows arrived, so that an earlier arrival can replace one."""
+        return set(self.order) <= set(self.schema.fieldNames())
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = self.prepare(batch) if self.prepare is not None else batch
-        firsts = first_per_key(rows, [self.key], [F.col(c).asc() for c in self.order])
+        new = first_arrivals(rows, self.key, self.order)
         held = _read_batches(spark, self.sink, self.schema)
         if held is not None:
-            held_ids = held.filter(F.col(BATCH) != F.lit(batch_id)).select(F.col(self.key).alias("_held"))
-            firsts = firsts.join(held_ids, firsts[self.key].eqNullSafe(F.col("_held")), "left_anti")
-        new = firsts.select(*self.schema.fieldNames())
-        new.write.mode("overwrite").parquet(f"{self.sink}/{BATCH}={batch_id}")
+            held = held.filter(F.col(BATCH) != F.lit(batch_id))
+            known = new[self.key].eqNullSafe(F.col("_held"))
+            if self.replaces:
+                turn = F.struct(*self.order)
+                held_keys = held.groupBy(F.col(self.key).alias("_held")).agg(F.min(turn).alias("_turn"))
+                known &= F.col("_turn") <= turn
+            else:
+                held_keys = held.select(F.col(self.key).alias("_held"))
+            new = new.join(held_keys, known, "left_anti")
+        new.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.sink}/{BATCH}={batch_id}")
         if self.derived:
             written = spark.read.schema(self.schema).parquet(f"{self.sink}/{BATCH}={batch_id}")
-            for _, (path, derive) in self.derived.items():
-                derive(written).write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+            for path, derive in self.derived.values():
+                counts = derive(written)
+                if held is not None and self.replaces:
+                    ids = written.select(F.col(self.key).alias("_new"))
+                    replaced = held.join(ids, held[self.key].eqNullSafe(F.col("_new")), "left_semi")
+                    gone = derive(first_arrivals(replaced, self.key, self.order))
+                    counts = counts.unionByName(gone.withColumn(COUNT, -F.col(COUNT)))
+                counts.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+
+
+def first_arrivals(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    return first_per_key(rows, [key], [F.col(c).asc() for c in order])
 
 
 def _file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file_glob: str | None,
@@ -133,19 +161,21 @@ def start_page_stream(
     return out.start()
 
 
-def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """The rows a stream has written so far (without the batch column)."""
+def read_sink(spark: SparkSession, sink: str, schema: T.StructType, order: Sequence[str] = (), key: str = "id") -> DataFrame:
+    """The rows a stream has written so far (without the batch column).
+
+    With ``order``, only the first arrival of each key: others have been replaced since.
+    """
     rows = _read_batches(spark, sink, schema)
     if rows is None:
         return spark.createDataFrame([], schema)
-    return rows.select(*schema.fieldNames())
+    rows = rows.select(*schema.fieldNames())
+    return first_arrivals(rows, key, order) if order else rows
 
 
-def running_totals(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                   value: str) -> DataFrame:
+def running_totals(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """Sum of the per-batch partial counts written by a stream, per key."""
     parts = _read_batches(spark, path, schema)
     if parts is None:
         return spark.createDataFrame([], schema)
-    return parts.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
-
+    return parts.groupBy(*keys).agg(F.sum(COUNT).cast("long").alias(COUNT)).filter(F.col(COUNT) != 0)

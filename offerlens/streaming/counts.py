@@ -58,8 +58,8 @@ def run_count_stream(spark: SparkSession, source_dir: str, folder: str, file_glo
 
 
 def skill_totals(spark: SparkSession, path: str) -> DataFrame:
-    return running_totals(spark, path, SKILL_COUNTS, ["skill"], "nb_offres")
+    return running_totals(spark, path, SKILL_COUNTS, ["skill"])
 
 
 def week_totals(spark: SparkSession, path: str) -> DataFrame:
-    return running_totals(spark, path, WEEK_COUNTS, ["year", "week"], "nb_offres")
+    return running_totals(spark, path, WEEK_COUNTS, ["year", "week"])

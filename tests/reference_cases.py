@@ -92,4 +92,9 @@ CASES = {
     "model_and_export": (jobs.model_and_export, R.EXPORT_SIZES, False),
     "run_all_stages": (jobs.run_all_stages, R.RUN_ALL_STAGES, False),
     "repost_clusters": (jobs.repost_clusters, R.REPOST_CLUSTERS, False),
+    "open_offers_by_week": (jobs.open_offers_by_week, R.OPEN_OFFERS_BY_WEEK, False),
+    "jobs_within_reach": (jobs.jobs_within_reach, R.JOBS_WITHIN_REACH, False),
+    "description_terms": (jobs.description_terms, R.DESCRIPTION_TERMS, False),
+    "offer_change_history": (jobs.offer_change_history, R.OFFER_CHANGE_HISTORY, False),
+    "refresh_dashboard": (jobs.refresh_dashboard, R.REFRESH_DASHBOARD, False),
 }

@@ -65,6 +65,22 @@ def test_offer_stream_survives_restart(spark, small_tables, scratch):
     assert rows_by_id(result) == rows_by_id(dedup_offers(raw))
 
 
+def test_offers_may_land_in_any_order(spark, small_tables, scratch):
+    raw = offers_raw(spark, small_tables)
+    landing = os.path.join(scratch, "landing")
+    files = land_in_chunks(spark, raw, "ingest_seq", landing, 4, os.path.join(scratch, "staging"))
+    folder = os.path.join(scratch, "run")
+    for i, place in enumerate((3, 1, 2, 0)):  # each landing is read by a new run, as after a restart
+        land([files[place]], start_index=i)
+        paths = run_count_stream(spark, landing, folder, max_files_per_trigger=1)
+    assert rows_by_id(read_sink(spark, paths["offers"], RAW, order=["ingest_seq"])) == rows_by_id(dedup_offers(raw))
+    clean = clean_offers(raw)
+    skills = dict(model.fact_offer_skills(clean).groupBy("skill").count().collect())
+    assert dict(skill_totals(spark, paths["skills"]).collect()) == skills
+    weeks = {(r.year, r.week): r["count"] for r in clean.groupBy("year", "week").count().collect()}
+    assert {(r.year, r.week): r.nb_offres for r in week_totals(spark, paths["weeks"]).collect()} == weeks
+
+
 def test_retried_batch_writes_once(spark, small_tables, scratch):
     raw = offers_raw(spark, small_tables)
     sink = os.path.join(scratch, "sink")
@@ -73,9 +89,7 @@ def test_retried_batch_writes_once(spark, small_tables, scratch):
     writer(first, 0)
     writer(second, 1)
     writer(second, 1)  # the same batch again, as after a restart
-    assert rows_by_id(read_sink(spark, sink, RAW)) == rows_by_id(
-        dedup_offers(first).unionByName(
-            dedup_offers(second).join(dedup_offers(first).select("id"), "id", "left_anti")))
+    assert rows_by_id(read_sink(spark, sink, RAW, order=["ingest_seq"])) == rows_by_id(dedup_offers(raw))
 
 
 def test_page_stream_matches_batch(spark, small_tables, scratch):
