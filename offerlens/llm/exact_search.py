@@ -2,8 +2,9 @@
 
 By the triangle inequality, two vectors are at least as far apart as their distances to any pivot
 differ; the largest difference gives the best bound. Together with the lengths of both vectors it
-limits their inner product. A block's candidates are evaluated in the order of these limits until
-no further one can enter the result, and whole blocks are ruled out in the same way.
+limits their inner product. Candidates lie in small groups with similar distances. Each query
+evaluates the groups in the order of their limits until no further one can enter the result; whole
+blocks of groups are ruled out in the same way.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.llm.storage import read_table, stored
-from offerlens.llm.vectors import best, block_bounds, in_blocks, matrix, products, search_blocks, whole_numbers
+from offerlens.llm.vectors import block_bounds, in_blocks, matrix, products, search_blocks, whole_numbers
 
 PIVOTS = 32
 #: Pivots are picked far from each other among this many rows, which a hash of their ids selects.
 PIVOT_SAMPLE = 1_024
-#: Candidates evaluated at first; every further step takes four times as many.
-FIRST_STEP = 128
+#: Candidates evaluated together, and queries handled at a time.
+GROUP, QUERIES = 512, 1_024
+#: Stands below all scores.
+NOTHING = -(2**63)
 
 
 def pick_pivots(rows: DataFrame, width: int) -> np.ndarray:
@@ -52,7 +55,7 @@ def with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     return rows.mapInArrow(measure, "vec_id long, vector array<long>, length double, distances array<double>, nearest long")
 
 
-def highest(lengths: np.ndarray, length: float, apart: np.ndarray) -> np.ndarray:
+def highest(lengths: np.ndarray, length: np.ndarray | float, apart: np.ndarray) -> np.ndarray:
     """The highest inner products of vectors with these squared lengths that are so far apart.
 
     A small margin keeps rounding from ruling out a score that is reached exactly.
@@ -65,29 +68,43 @@ def search_block(table: pa.Table, asked: pa.RecordBatch, count: int) -> Iterator
     """The up to ``count`` best rows of a block for each query, as far as they reach its ``floor``."""
     ids, lengths = table["vec_id"].to_numpy(), table["length"].to_numpy()
     vectors, distances = (matrix(table[name], len(table)) for name in ("vector", "distances"))
-    queries, pivots = (matrix(asked[name], len(asked)) for name in ("vector", "distances"))
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for query, vector, length, measured, floor in zip(
-        asked["vec_id"].to_numpy(), queries, asked["length"].to_numpy(), pivots, asked["floor"].to_pylist(), strict=True
-    ):
-        limits = highest(lengths, length, np.abs(distances - measured).max(axis=1))
-        order = np.argsort(-limits)
-        order = order[ids[order] != query]
-        least = -np.inf if floor is None else floor
-        near, scores, done, step = np.zeros(0, np.int64), np.zeros(0, np.int64), 0, FIRST_STEP
-        while done < len(order) and limits[order[done]] >= least:
-            next_ = order[done : done + step]
-            near = np.concatenate([near, ids[next_]])
-            scores = np.concatenate([scores, products(vectors[next_], vector[None])[:, 0]])
-            kept = best(scores, near, count)
-            near, scores = near[kept], scores[kept]
-            if len(scores) == count:
-                least = max(least, scores[-1])
-            done, step = done + step, step * 4
-        reached = scores >= least if floor is not None else np.ones(len(scores), bool)
-        found.append((np.full(reached.sum(), query), near[reached], scores[reached]))
-    columns = [pa.array(np.concatenate(parts)) for parts in zip(*found)]
-    yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+    order = np.lexsort((distances.min(axis=1), distances.argmin(axis=1)))
+    ids, lengths, vectors, distances = ids[order], lengths[order], vectors[order], distances[order]
+    starts = np.arange(0, len(ids), GROUP)
+    low, high = np.minimum.reduceat(distances, starts), np.maximum.reduceat(distances, starts)
+    longest = np.maximum.reduceat(lengths, starts)
+    # A key orders rows by score and, for equal scores, by falling id.
+    by_id = np.argsort(-ids)
+    place = np.empty(len(ids), np.int64)
+    place[by_id] = np.arange(len(ids))
+
+    for first in range(0, len(asked), QUERIES):
+        part = asked.slice(first, QUERIES)
+        names, queries, measured = part["vec_id"].to_numpy(), matrix(part["vector"], len(part)), matrix(part["distances"], len(part))
+        floors = part["floor"].fill_null(NOTHING).to_numpy()
+        apart = np.stack([np.maximum(x - high, low - x).max(axis=1) for x in measured]).clip(0)
+        limits = highest(longest, part["length"].to_numpy()[:, None], apart)
+        turns = np.argsort(-limits, axis=1)
+        keys = np.full((len(part), count), NOTHING)
+        least = floors.copy()
+        for turn in turns.T:
+            open_ = limits[np.arange(len(part)), turn] >= least
+            if not open_.any():
+                break
+            for group in np.unique(turn[open_]):
+                who = np.flatnonzero(open_ & (turn == group))
+                rows = slice(starts[group], starts[group] + GROUP)
+                found = products(queries[who], vectors[rows]) * len(ids) + place[rows]
+                found[names[who, None] == ids[rows]] = NOTHING
+                both = np.concatenate([keys[who], found], axis=1)
+                keys[who] = np.partition(both, -count, axis=1)[:, -count:]
+                last = keys[who].min(axis=1)
+                least[who] = np.where(last == NOTHING, floors[who], np.maximum(floors[who], last // len(ids)))
+        scores = keys // len(ids)
+        query, column = np.nonzero((keys != NOTHING) & (scores >= floors[:, None]))
+        chosen = ids[by_id[keys[query, column] % len(ids)]]
+        columns = [pa.array(x) for x in (names[query], chosen, scores[query, column])]
+        yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
 
 def blocks_within_reach(queries: DataFrame, bounds: pa.Table) -> DataFrame:
@@ -119,7 +136,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20, scale:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the best other rows for each row that ``queries`` selects.
 
     The score is the inner product of the vectors multiplied by ``scale`` and rounded down; the
-    smaller ``vec_id`` wins ties. ``vectors`` has ``vec_id`` and ``embedding``; ``whole_numbers`` says
+    smaller ``vec_id`` wins ties; scores may have up to 45 bits. ``vectors`` has ``vec_id`` and ``embedding``; ``whole_numbers`` says
     which rows take no part. A query has fewer than ``count`` rows only if the table has no more.
 
     A query is first compared with its own block. The last score found there is the floor for all

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.storage import stored
 
-#: Rows of a block. A table has at most MOST_BLOCKS blocks, and one for each range of its order;
-#: beyond that blocks grow, so the bounds of all blocks stay small enough to send to every task.
+#: Rows of a block. A table has at most MOST_BLOCKS blocks; beyond that blocks grow, so the bounds of
+#: all blocks stay small enough to send to every task.
 BLOCK_ROWS, MOST_BLOCKS = 4_096, 16_384
 #: Row numbers within a partition lie below this bit.
 PARTITION_BIT = 33
@@ -35,18 +35,29 @@ def whole_numbers(vectors: DataFrame, scale: int, *others: str) -> tuple[DataFra
     known = vectors.where(finite).select(F.col("vec_id").cast("long"), numbers.alias("vector"), *others).dropna()
     once = known.groupBy("vec_id").agg(F.min(F.struct("vector", *others)).alias("row")).select("vec_id", "row.*")
     rows = stored(once, "vectors")
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
     filled = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector")))
     return rows.withColumn("vector", filled), width
 
 
 def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """The rows stored in this order, with the ``block`` that each lies in."""
-    size = max(BLOCK_ROWS, -(-rows.count() // MOST_BLOCKS))
-    place = F.monotonically_increasing_id()
-    within = place.bitwiseAND(F.lit((1 << PARTITION_BIT) - 1))
+    """The rows stored in this order, with the ``block`` that each lies in.
+
+    Blocks are counted through all partitions, so their size doesn't depend on those.
+    """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stored(ordered.withColumn("block", place - within % size), "blocks")
+    placed = stored(ordered.withColumn("place", F.monotonically_increasing_id()), "ordered")
+    partition = F.shiftright("place", PARTITION_BIT)
+    sizes = dict(placed.groupBy(partition).count().collect())  # one row for each partition
+    total, starts = 0, []
+    for number, size in sorted(sizes.items()):
+        starts.append((number, total))
+        total += size
+    block_rows = max(BLOCK_ROWS, -(-total // MOST_BLOCKS))
+    offsets = F.broadcast(rows.sparkSession.createDataFrame(starts, "partition long, start long"))
+    number = (F.col("start") + F.col("place").bitwiseAND(F.lit((1 << PARTITION_BIT) - 1))) / block_rows
+    counted = placed.withColumn("partition", partition).join(offsets, "partition")
+    return counted.withColumn("block", F.floor(number)).drop("partition", "place", "start")
 
 
 def block_bounds(blocks: DataFrame, column: str, width: int, *others: Column) -> pa.Table:
