@@ -6,9 +6,10 @@ keeps the least shingle of each; empty bins borrow from others by a fixed sequen
 optimal densification). Representatives that agree on a band of bins share a bucket. A bucket
 is first searched as stars around the few members that share most buckets with others, which in
 a group of edited copies is the original, so candidates grow with the members and not with their
-pairs. Members that are still in different groups are then searched around new hubs, until every
-pair of a bucket is linked, directly or through others, or compared. Every candidate is confirmed
-on full shingle sets.
+pairs. Members that share too few shingles with all others together have no partner left and leave.
+The others, as far as they are still in different groups, are searched around new hubs, until every
+pair of a bucket is linked, directly or through others, or ruled out. Every candidate is confirmed on
+full shingle sets.
 """
 
 from __future__ import annotations
@@ -85,16 +86,20 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 def star_candidates(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of a hub and a member of its bucket that are in different components.
 
-    Pairs are left out if one has too few shingles to share ``percent`` percent with the other.
+    Pairs are left out if one has too few shingles to share ``percent`` percent with the other, or too
+    few in ``common`` with all others.
     """
     parts = F.ceil(F.col("count") / BLOCK_MEMBERS)
     dealt = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
     spread = hubs.select(
         "band", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
         F.col("doc_id").alias("hub"), F.col("component").alias("hub_component"), F.col("n_shingles").alias("hub_shingles"),
+        F.col("common").alias("hub_common"),
     )
     fewer, more = F.least("n_shingles", "hub_shingles"), F.greatest("n_shingles", "hub_shingles")
-    pairs = dealt.join(spread, ["band", "part"]).where((F.col("component") != F.col("hub_component")) & (100 * fewer >= percent * more))
+    enough = (100 + percent) * F.least("common", "hub_common") >= percent * (fewer + more)
+    apart = F.col("component") != F.col("hub_component")
+    pairs = dealt.join(spread, ["band", "part"]).where(apart & (100 * fewer >= percent * more) & enough)
     return pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
 
@@ -106,13 +111,15 @@ def linked(docs: DataFrame, representatives: DataFrame, words: int, percent: int
     """
     banded = representatives.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").count().where("count > 1"), "buckets")
-    members = stored(banded.join(shared, "band").withColumn("component", F.col("doc_id")), "members")
+    members = banded.join(shared, "band").withColumns({"component": F.col("doc_id"), "turn": F.lit(1)})
+    members = stored(members, "members")
+    members = in_open_buckets(members.join(with_partner(docs, members, words, percent), "doc_id")).drop("turn")
     degrees = stored(members.groupBy("doc_id").agg((-F.sum("count")).alias("turn")), "degrees")
     ranked, most, compared, found = members.join(degrees, "doc_id"), HUBS, None, None
     by_turn = Window.partitionBy("band").orderBy("turn", "doc_id")
     while True:
         hubs = ranked.withColumn("rank", F.row_number().over(by_turn)).where(F.col("rank") <= most)
-        hubs = stored(hubs.select("band", "doc_id", "count", "component", "n_shingles"), "hubs")
+        hubs = stored(hubs.select("band", "doc_id", "count", "component", "n_shingles", "common"), "hubs")
         candidates = star_candidates(members, hubs, percent)
         if compared is not None:
             candidates = candidates.join(compared, ["a", "b"], "left_anti")
@@ -130,14 +137,55 @@ def linked(docs: DataFrame, representatives: DataFrame, words: int, percent: int
         left = left.join(labels, "doc_id", "left").select(
             "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), F.coalesce("turn", F.lit(1)).alias("turn")
         )
-        split = left.groupBy("band").agg(F.count("*").alias("count"), F.min("component").alias("least"), F.max("component").alias("last"))
-        split = stored(split.where("least < last").select("band", "count"), "open-buckets")
-        if split.isEmpty():
+        members = in_open_buckets(left)
+        if members.isEmpty():
             return found
-        ranked = members = stored(left.join(split, "band"), "members")
+        members = in_open_buckets(members.join(with_partner(docs, members, words, percent), "doc_id"))
+        if members.isEmpty():
+            return found
+        ranked = members
         most = min(most * MORE_HUBS, MOST_HUBS)
 
 
+def in_open_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with the number of members in ``count``."""
+    members = members.drop("count")
+    buckets = members.groupBy("band").agg(F.count("*").alias("count"), F.min("component").alias("least"), F.max("component").alias("last"))
+    return stored(members.join(buckets.where("least < last").select("band", "count"), "band"), "members")
+
+
+def with_partner(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id`` of the members that may share ``percent`` percent of all shingles with another one.
+
+    ``common`` is the number of their shingles that stand in any other member.
+
+    Sets of x and y shingles need percent / (100 + percent) * (x + y) in common. A member has no more in
+    common with another than the shingles that stand in any other member, and y is at least ``percent``
+    percent of x and the size of the smallest member of its buckets. So every shingle is counted
+    once, whatever the number of pairs.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, data, at in blocks(batch["text"]):
+                sets = distinct(shingles_of(words_of(data, at), words))
+                owners = batch["doc_id"].slice(place.start, len(sets.counts)).take(pa.array(sets.owners))
+                yield pa.RecordBatch.from_arrays([owners, pa.array(sets.hashes.view(np.int64))], ["doc_id", "shingle"])
+
+    smallest = members.groupBy("band").agg(F.min("n_shingles").alias("smallest"))
+    sizes = members.join(smallest, "band").groupBy("doc_id", "n_shingles").agg(F.min("smallest").alias("smallest"))
+    sizes = stored(sizes, "open-members")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(sizes.select("doc_id"), "doc_id", "left_semi")
+    holders = texts.mapInArrow(list_shingles, "doc_id long, shingle long").groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")
+    )
+    own = holders.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
+    common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    partner = F.greatest(percent * F.col("n_shingles"), 100 * F.col("smallest"))
+    enough = 100 * (100 + percent) * common >= percent * (100 * F.col("n_shingles") + partner)
+    return stored(sizes.join(own, "doc_id", "left").where(enough).select("doc_id", common.alias("common")), "with-partner")
+
+
 def confirmed(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """The candidates whose full shingle sets share at least ``percent`` percent of their union."""
 

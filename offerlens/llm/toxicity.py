@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.labels import held_out, labelled_examples
 from offerlens.llm.storage import read_table
-from offerlens.llm.words import Hasher, blocks, bounds, mixed
+from offerlens.llm.words import Hasher, blocks, bounds, mixed, stretches
 
 #: Letters, digits and all characters beyond ASCII belong to words here.
 BETWEEN_WORDS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
@@ -41,14 +41,18 @@ FILTER_BITS = np.uint64((1 << 20) - 1)
 def terms_of(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For each block of texts: its place in the column, and the owner and hash of every term."""
     for place, data, at in blocks(texts):
-        starts, ends = bounds(data, at, BETWEEN_WORDS)
-        hasher = Hasher(data)
-        owners = np.repeat(np.arange(len(at) - 1), np.diff(np.searchsorted(starts, at)))
-        found = [(owners, hasher.hashes(starts, ends))]
-        for size in PREFIX_BYTES:
-            longer = ends - starts > size
-            first = starts[longer]
-            found.append((owners[longer], mixed(hasher.hashes(first, first + size) + np.uint64(size))))
+        all_starts, all_ends = bounds(data, at, BETWEEN_WORDS)
+        all_owners = np.repeat(np.arange(len(at) - 1), np.diff(np.searchsorted(all_starts, at)))
+        found = [(all_owners[:0], np.zeros(0, np.uint64))]
+        for some in stretches(all_starts, all_ends):
+            owners, starts, ends = all_owners[some], all_starts[some], all_ends[some]
+            hasher = Hasher(data[starts[0] : ends[-1]])
+            starts, ends = starts - starts[0], ends - starts[0]
+            found.append((owners, hasher.hashes(starts, ends)))
+            for size in PREFIX_BYTES:
+                longer = ends - starts > size
+                first = starts[longer]
+                found.append((owners[longer], mixed(hasher.hashes(first, first + size) + np.uint64(size))))
         yield place, np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
 
 

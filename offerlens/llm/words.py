@@ -12,8 +12,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes hashed at a time; a longer text is hashed alone.
-BLOCK_BYTES = 2_000_000
+#: Bytes hashed at a time. Hashing takes many times their memory, so a longer text is hashed in
+#: stretches that end between its words.
+BLOCK_BYTES = 250_000
 
 SEPARATOR = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.arange(256, dtype=np.uint8)
@@ -100,10 +101,23 @@ class Hasher:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
+def stretches(starts: np.ndarray, ends: np.ndarray) -> Iterator[slice]:
+    """Consecutive words that span about BLOCK_BYTES; a longer word is alone."""
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + BLOCK_BYTES, "right")))
+        yield slice(first, last)
+        first = last
+
+
 def words_of(data: np.ndarray, at: np.ndarray) -> Words:
     starts, ends = bounds(data, at)
     counts = np.diff(np.searchsorted(starts, at))
-    return Words(Hasher(data).hashes(starts, ends), counts)
+    hashes = np.zeros(len(starts), np.uint64)
+    for some in stretches(starts, ends):
+        base = starts[some][0]
+        hashes[some] = Hasher(data[base : ends[some][-1]]).hashes(starts[some] - base, ends[some] - base)
+    return Words(hashes, counts)
 
 
 def shingles_of(words: Words, size: int, short: bool = False) -> Words:

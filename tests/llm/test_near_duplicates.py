@@ -4,6 +4,9 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+from offerlens.llm import near_duplicates as module
+from offerlens.llm import words
 from offerlens.llm.near_duplicates import components, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -65,3 +68,31 @@ def test_components_of_a_long_chain(spark):
 
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_large_group_is_compared_in_proportion(spark, monkeypatch):
+    # Made-up near copies of one text, most of them too different from each other to be linked.
+    compared = {}
+    real = module.star_candidates
+
+    def counting(members, hubs, percent):
+        pairs = real(members, hubs, percent)
+        compared[size] = compared.get(size, 0) + pairs.count()
+        return pairs
+
+    monkeypatch.setattr(module, "star_candidates", counting)
+    original = [f"o{i}" for i in range(300)]
+    for size in (100, 400):
+        rng = random.Random(size)
+        texts = {i: " ".join(edited(rng, original, 0.05)) for i in range(size)}
+        module.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), 3, 85).count()
+    assert compared[400] <= 8 * max(compared[100], 50)
+
+
+def test_long_texts_are_hashed_like_short_ones(monkeypatch):
+    data = np.frombuffer(" ".join(["Word", "é", "x" * 90, "a"] * 50).encode(), np.uint8)
+    at = np.array([0, 0, 1000, len(data)])
+    whole = words.words_of(data, at)
+    monkeypatch.setattr(words, "BLOCK_BYTES", 64)
+    cut = words.words_of(data, at)
+    assert (whole.hashes == cut.hashes).all() and (whole.counts == cut.counts).all()
