@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,9 @@ ROW_TOKENS = 2_048
 #: Tokens packed together; a task holds no more than these and one document.
 GROUP_TOKENS = 4_000_000
 
+LONG_SPACE = 100_000
+LONG_SPACES = regex.compile(r"\p{White_Space}{%d,}" % LONG_SPACE)
+
 PACKED = (
     "tokens binary, n_tokens int, segment_ends array<int>, position_resets array<int>, "
     "doc_ids array<long>, doc_offsets array<long>"
@@ -83,6 +87,22 @@ def encoding(content: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def encoded(encoder: tiktoken.Encoding, text: str) -> Iterator[int]:
+    """The token ids of a text.
+
+    The encoder fails on very long white space. A run of it is one piece, but for its last character,
+    which goes with what follows; so such runs are encoded by themselves.
+    """
+    start = 0
+    if len(text) >= LONG_SPACE:
+        for run in LONG_SPACES.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            yield from encoder.encode_ordinary(text[start : run.start()])
+            yield from encoder._encode_single_piece(text[run.start() : end])
+            start = end
+    yield from encoder.encode_ordinary(text[start:])
+
+
 def pack_tokens(docs: DataFrame, ranks: str, row_tokens: int = ROW_TOKENS) -> DataFrame:
     """Rows of at most ``row_tokens`` tokens; the columns are those of ``PACKED``.
 
@@ -120,7 +140,7 @@ def pack_tokens(docs: DataFrame, ranks: str, row_tokens: int = ROW_TOKENS) -> Da
         pieces, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end], kind)
+                ids = np.array([*encoded(encoder, text.as_py() or ""), end], kind)
                 for start in range(0, len(ids), row_tokens):
                     pieces.append((doc_id.as_py(), start, ids[start : start + row_tokens]))
                 held += len(ids)

@@ -135,3 +135,27 @@ def test_fingerprints(spark):
     near, far = pair.select(fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.likeness(F.col("a"), F.col("c"))).first()
     assert abs(near - 1 / 3) < 0.15 and far < 0.05
     assert [tuple(r) for r in fingerprints.similar_documents(df).collect()] == [(1, 2)]
+
+
+def test_long_white_space_comes_back(spark):
+    texts_ = {1: "a" + " " * 2_000_000 + "b", 2: "\n" * 1_200_000, 3: "x \t" + " " * 150_000 + "é " + " " * 100_000}
+    packed = packing.pack_tokens(spark.createDataFrame([*texts_.items()], "doc_id long, text string"), RANKS)
+    with open(RANKS, "rb") as file:
+        encoder = packing.encoding(file.read())
+    pieces = defaultdict(dict)
+    for row in packed.collect():
+        ids = np.frombuffer(row.tokens, np.uint16)
+        for i, (doc_id, offset) in enumerate(zip(row.doc_ids, row.doc_offsets, strict=True)):
+            pieces[doc_id][offset] = ids[row.segment_ends[i] : row.segment_ends[i + 1]]
+    for doc_id, text in texts_.items():
+        ids = np.concatenate([pieces[doc_id][offset] for offset in sorted(pieces[doc_id])])
+        assert ids[-1] == encoder.n_vocab and encoder.decode(ids[:-1].tolist()) == text
+
+
+def test_white_space_is_split_as_in_one_piece(monkeypatch):
+    with open(RANKS, "rb") as file:
+        encoder = packing.encoding(file.read())
+    text = "one" + " " * 40 + "two\n\n\n\n\n\n" + " " * 9 + "!" + " " * 8
+    monkeypatch.setattr(packing, "LONG_SPACE", 5)
+    monkeypatch.setattr(packing, "LONG_SPACES", packing.regex.compile(r"\p{White_Space}{5,}"))
+    assert list(packing.encoded(encoder, text)) == encoder.encode_ordinary(text)
