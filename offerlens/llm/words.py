@@ -110,14 +110,17 @@ def stretches(starts: np.ndarray, ends: np.ndarray) -> Iterator[slice]:
         first = last
 
 
-def words_of(data: np.ndarray, at: np.ndarray) -> Words:
-    starts, ends = bounds(data, at)
-    counts = np.diff(np.searchsorted(starts, at))
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(starts), np.uint64)
     for some in stretches(starts, ends):
         base = starts[some][0]
         hashes[some] = Hasher(data[base : ends[some][-1]]).hashes(starts[some] - base, ends[some] - base)
-    return Words(hashes, counts)
+    return hashes
+
+
+def words_of(data: np.ndarray, at: np.ndarray) -> Words:
+    starts, ends = bounds(data, at)
+    return Words(word_hashes(data, starts, ends), np.diff(np.searchsorted(starts, at)))
 
 
 def shingles_of(words: Words, size: int, short: bool = False) -> Words:

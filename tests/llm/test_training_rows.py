@@ -107,6 +107,22 @@ def test_leaks(spark):
     assert [r.doc_id for r in held.collect()] == [2]
 
 
+def test_leaks_of_changed_questions(spark):
+    item = "During a hike Tom counts 900 steps to the first hut and Eve needs half as many to reach the old bridge by noon"
+    words = item.split()
+    held = [
+        " ".join([*words[:at], "other", *words[at + 1 :]]) for at in range(len(words))
+    ] + [item.lower(), item.upper(), item.replace("900", "1,200").replace("Tom", "Mary Ann"), item.replace("first", "very first")]
+    clean = [" ".join(words[::-1]), " ".join(words[:12]), item.replace("steps", "coins").replace("hut", "row").replace("half", "twice").replace("bridge", "wall")]
+    around = texts(12, 1, 60)[0]
+    rows = [(i, f"{around} {text} {around}") for i, text in enumerate(held + clean)]
+    rows += rows[:1]  # a repeated row counts as the same document
+    found = decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    )
+    assert sorted(r.doc_id for r in found.collect()) == list(range(len(held)))
+
+
 def test_leaks_beside_variants(spark):
     item = "A train leaves Lyon with 120 passengers and at the next stop 35 of them get off before it goes on for 40 km"
     variants = [item.replace("120", a).replace("35", b).replace("Lyon", c) for a, b, c in (("300", "77", "Oslo"), ("90", "12", "Rome"))]
