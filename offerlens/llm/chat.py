@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Tokens that a model spends on one unit of an attachment: an image tile, a second, a page.
@@ -18,10 +19,15 @@ PARTS = "array<struct<kind:string,text:string,uri:string,units:int>>"
 ATTACHMENTS = "array<struct<kind:string,uri:string,tokens:bigint>>"
 
 
-def escaped(text: Column) -> Column:
+CONTROL = r"(<(?=\||/?s>)|\[(?=/?INST\]))"
+#: Also what the text of the next part may complete.
+UNFINISHED = r"(<(?=\||/?s>|/?s?\z)|\[(?=/?INST\]|/?(?:I|IN|INS|INST)?\z))"
+
+
+def escaped(text: Column, control: str = CONTROL) -> Column:
     """``text`` without control strings: ``</s>`` becomes ``<\\/s>``, a backslash is doubled."""
     doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    return F.regexp_replace(doubled, r"(<(?=\||/?s>)|\[(?=/?INST\]))", r"$1\\")
+    return F.regexp_replace(doubled, control, r"$1\\")
 
 
 def plain(text: Column) -> Column:
@@ -44,10 +50,13 @@ def text_parts(text: Column) -> Column:
 def flattened(parts: Column) -> Column:
     """Parts in order as one string: escaped texts, and a placeholder for each attachment."""
 
-    def visit(part: Column) -> Column:
+    def visit(part: Column, at: Column) -> Column:
         placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
-        return F.when(part["kind"].isin(*TOKENS_PER_UNIT), placeholder).otherwise(
-            escaped(F.coalesce(part["text"], F.lit("")))
+        text = F.coalesce(part["text"], F.lit(""))
+        return (
+            F.when(part["kind"].isin(*TOKENS_PER_UNIT), placeholder)
+            .when(at < F.size(parts) - 1, escaped(text, UNFINISHED))
+            .otherwise(escaped(text))
         )
 
     return F.array_join(F.transform(parts, visit), "")
@@ -66,6 +75,13 @@ def attachments(parts: Column) -> Column:
     )
 
 
+def has_parts(turns: DataFrame) -> bool:
+    """Whether a column ``parts`` holds content parts; any other column of that name is ignored."""
+    kind = turns.schema["parts"].dataType if "parts" in turns.columns else None
+    wanted = {"kind", "text", "uri", "units"}
+    return isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType) and set(kind.elementType.names) == wanted
+
+
 def format_conversations(turns: DataFrame, trained: str = "assistant") -> DataFrame:
     """One row per ``conv_id``: ``formatted``, ``loss`` and ``attachments``.
 
@@ -75,15 +91,16 @@ def format_conversations(turns: DataFrame, trained: str = "assistant") -> DataFr
     lists the contents to train on, those of the role ``trained``: the turn's position, and the
     start and length of its content within the turn's string.
     """
-    parts = F.col("parts").cast(PARTS) if "parts" in turns.columns else text_parts(F.col("text"))
-    parts = F.coalesce(parts, F.array().cast(PARTS))
+    typed = has_parts(turns)
+    parts = F.transform("parts", lambda part: F.struct(*[part[name] for name in ("kind", "text", "uri", "units")])) if typed else text_parts(F.col("text"))
+    parts = F.coalesce(parts.cast(PARTS), F.array().cast(PARTS))
     each = turns.select(
         "conv_id",
         F.struct(
             "turn",
             F.coalesce("role", F.lit("")).alias("role"),
             flattened(parts).alias("content"),
-            (attachments(parts) if "parts" in turns.columns else F.array()).cast(ATTACHMENTS).alias("attached"),
+            (attachments(parts) if typed else F.array()).cast(ATTACHMENTS).alias("attached"),
         ).alias("each"),
     )
     grouped = each.groupBy("conv_id").agg(F.array_sort(F.collect_list("each")).alias("each"))

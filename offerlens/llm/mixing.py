@@ -185,13 +185,18 @@ def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents in the order of a mix that has each at least once, and up to twice.
 
-    Whole documents are repeated, as often as the mix takes all their words.
+    Whole documents are repeated, as often as the mix takes all their words. Rows that repeat a
+    ``doc_id``, null included, stay together and are each repeated as often as the others.
     """
     schedule, documents, _ = mix_sources(docs, least=1.0)
-    taken = schedule.groupBy("doc_id").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
-    copies = documents.select("doc_id", "size").distinct().join(taken, "doc_id", "left")
+    sizes = documents.select("doc_id", "size", F.lit(0).cast("long").alias("words"), F.lit(None).cast("long").alias("slot"))
+    taken = schedule.select("doc_id", F.lit(0).cast("long").alias("size"), "words", "slot")
+    copies = sizes.unionByName(taken).groupBy("doc_id").agg(F.sum("size").alias("size"), F.sum("words").alias("words"), F.min("slot").alias("slot"))
     repeats = F.greatest(F.lit(1), F.floor(F.col("words") / F.col("size")).cast("int"))
     times = F.when(F.col("size") > 0, repeats).otherwise(1)
-    placed = copies.select("doc_id", F.coalesce("slot", F.lit(0)).alias("__slot"), F.explode(F.sequence(F.lit(1), times)).alias("__copy"))
-    joined = docs.join(stored(placed, "placements"), "doc_id")
-    return joined.repartitionByRange("__slot", "doc_id", "__copy").select(docs.columns)
+    placed = copies.select(
+        F.col("doc_id").alias("__id"), F.coalesce("slot", F.lit(0)).alias("__slot"), F.explode(F.sequence(F.lit(1), times)).alias("__copy")
+    )
+    joined = docs.join(stored(placed, "placements"), F.col("doc_id").eqNullSafe(F.col("__id")))
+    order = ["__slot", "doc_id", "__copy"]
+    return joined.repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)

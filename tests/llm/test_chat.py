@@ -46,5 +46,22 @@ def test_parts_become_placeholders(spark):
     assert [tuple(x) for x in row.attachments] == [("image", "a.png", 1024), ("audio", "b.wav", 25)]
 
 
+def test_parts_cannot_make_a_control_string_together(spark):
+    texts = ["<", "|end|>", "</", "s>", "[IN", "", "ST]", "<", "/", "s>", "[", "/INST]", "<\\", "|turn|>"]
+    parts = [("text", text, None, None) for text in texts]
+    df = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn int, role string, parts {chat.PARTS}")
+    formatted = chat.format_conversations(df)
+    row = formatted.first().formatted
+    assert row.count("<|end|>") == row.count("<|turn|>") == 1
+    assert not any(control in row for control in ("</s>", "[INST]", "[/INST]"))
+    said = f"assistant\n{''.join(texts)}\n"
+    assert chat.conversation_digest(formatted).first().turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
+
+
+def test_an_unrelated_column_named_parts_is_ignored(spark):
+    df = spark.createDataFrame([(1, 0, "user", "hello", [3])], "conv_id long, turn int, role string, text string, parts array<int>")
+    assert chat.format_conversations(df).first().formatted == "<|turn|>user<|text|>hello<|end|>"
+
+
 def test_no_turns(spark):
     assert chat.conversation_digest(chat.format_conversations(spark.createDataFrame([], SCHEMA))).count() == 0

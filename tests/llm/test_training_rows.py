@@ -54,6 +54,15 @@ def test_mixed_documents_keep_every_document(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_with_repeated_and_null_ids(spark):
+    rows = [(i, text, "a") for i, text in enumerate(texts(14, 40))]
+    rows += [(7, "one two three", "a")] * 3 + [(None, "four five", "a"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    counts = {tuple(r)[:3]: r["count"] for r in mixing.mixed_documents(docs).groupBy(*docs.columns).count().collect()}
+    assert set(counts) == set(rows)
+    assert all(rows.count(row) <= count <= 2 * rows.count(row) for row, count in counts.items())
+
+
 def test_best_fit_matches_a_plain_search():
     rng = random.Random(6)
     sizes = [rng.randrange(1, 65) for _ in range(500)]
