@@ -519,6 +519,11 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.refresh_dashboard(spark, clean_offers(spark, tables_dir), fresh_dir(spark, "refresh_dashboard"))
 
 
+def market_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five headline numbers for every choice of skill, department and contract type, stored for the dashboard."""
+    return dashboard.publish_market_cube(spark, clean_offers(spark, tables_dir), fresh_dir(spark, "market_cube"))
+
+
 def offer_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated versions of each offer's title, contract and salary, up to the landed pages."""
     table = history.OfferHistory(fresh_dir(spark, "offer_change_history"))

@@ -181,6 +181,16 @@ SELECT count(*) AS total_offers, round(median(salary_median), 0) AS median_salar
        count(DISTINCT nullif(city, '')) AS unique_cities
 FROM fact_offers""")
 
+MARKET_CUBE = over_offer_views(f"""
+SELECT skill, department, contract_type, count(*) AS total_offers, round(median(salary_median), 0) AS median_salary,
+       {_pct('count(*) FILTER (WHERE is_remote)', 'count(*)')} AS pct_remote,
+       count(DISTINCT nullif(company_name, '')) AS unique_companies,
+       count(DISTINCT nullif(city, '')) AS unique_cities
+FROM (SELECT NULL AS skill, * EXCLUDE (skills) FROM fact_offers
+      UNION ALL SELECT unnest(skills) AS skill, * EXCLUDE (skills) FROM fact_offers)
+GROUP BY skill, CUBE (department, contract_type)
+HAVING (grouping(department) = 1 OR department <> '') AND (grouping(contract_type) = 1 OR contract_type <> '')""")
+
 SALARY_BY_ROLE = over_offer_views("""
 SELECT title AS role, count(*) AS nb_offres, count(salary_median) AS offers_with_salary,
        round(median(salary_median), 0) AS median_salary, count(salary_median) < 10 AS low_sample

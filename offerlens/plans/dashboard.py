@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators import insights, kpis, model
+from offerlens.operators.cube import market_cube
 from offerlens.sources import files
 
 
@@ -45,3 +46,16 @@ def refresh_dashboard(spark: SparkSession, clean: DataFrame, folder: str) -> Dat
         watched.write.mode("overwrite").parquet(os.path.join(folder, name))
         written.append((name, seen.get["rows"], (seen.get["offers"] or 0) if counted else None))
     return spark.createDataFrame(written, "report string, row_count long, offers long")
+
+
+def publish_market_cube(spark: SparkSession, clean: DataFrame, folder: str) -> DataFrame:
+    """Store the clean offers, then write ``folder/market_cube``, replacing the earlier one, and read it back.
+
+    The dashboard looks up any choice of filters there as one row.
+    """
+    stored_at = os.path.join(folder, "offers_clean")
+    files.write_clean(clean, stored_at)
+    cube = market_cube(model.fact_offers(files.read_clean(spark, stored_at)))
+    written = os.path.join(folder, "market_cube")
+    cube.write.mode("overwrite").parquet(written)
+    return spark.read.schema(cube.schema).parquet(written)

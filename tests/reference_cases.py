@@ -96,5 +96,6 @@ CASES = {
     "jobs_within_reach": (jobs.jobs_within_reach, R.JOBS_WITHIN_REACH, False),
     "description_terms": (jobs.description_terms, R.DESCRIPTION_TERMS, False),
     "offer_change_history": (jobs.offer_change_history, R.OFFER_CHANGE_HISTORY, False),
+    "market_cube": (jobs.market_cube, R.MARKET_CUBE, False),
     "refresh_dashboard": (jobs.refresh_dashboard, R.REFRESH_DASHBOARD, False),
 }

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from offerlens.operators.clean import clean_offers
-from offerlens.plans.dashboard import dashboard_reports, refresh_dashboard
+from offerlens.plans.dashboard import dashboard_reports, publish_market_cube, refresh_dashboard
 from offerlens.plans.history import OfferHistory
 from offerlens.schemas import OFFER_PAGES
 from tests.builders import offer, raw_frame
@@ -75,3 +75,22 @@ def test_dashboard_is_replaced(spark, scratch):
         for name, report in dashboard_reports(second).items():
             stored = spark.read.parquet(f"{scratch}/{name}").collect()
             assert stored == report.collect() and len(stored) == counts[name][0]
+
+
+def test_market_cube_is_replaced_and_counts_each_offer_once(spark, scratch):
+    offers = [
+        offer(1, "a", "python and sql", contract="CDI", salary="Annuel de 40000 Euros"),
+        offer(2, "b", "python", contract="CDD", salary="Annuel de 50000 Euros"),
+        offer(3, "c", None, contract=" "),
+    ]
+    publish_market_cube(spark, clean_offers(raw_frame(spark, offers[1:])), scratch)
+    cube = publish_market_cube(spark, clean_offers(raw_frame(spark, offers)), scratch)
+    found = {(r.skill, r.contract_type): (r.total_offers, r.median_salary) for r in cube.where("department is null").collect()}
+    skills = {skill for skill, _ in found if skill}
+    assert len(skills) == 2
+    python, sql = sorted(skills, key=lambda skill: skill.lower())
+    assert found == {
+        (None, None): (3, 45000), (None, "CDI"): (1, 40000), (None, "CDD"): (1, 50000), (python, None): (2, 45000),
+        (python, "CDI"): (1, 40000), (python, "CDD"): (1, 50000), (sql, None): (1, 40000), (sql, "CDI"): (1, 40000),
+    }
+    assert publish_market_cube(spark, clean_offers(raw_frame(spark, [])), scratch).count() == 0
