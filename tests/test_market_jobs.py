@@ -115,3 +115,15 @@ def test_a_word_in_every_offer_and_a_large_employer(spark):
     rows = [offer(i, str(i), f"partout mot{i}", company="Grand" if i % 3 else f"Petit {i}") for i in range(90)]
     got = {r.term: (r.nb_offres, r.nb_companies) for r in description_terms(clean_offers(raw_frame(spark, rows))).collect()}
     assert got["partout"] == (90, 31) and got["mot7"] == (1, 1) and len(got) == 181
+
+
+def test_texts_come_together_by_employer_before_they_are_cut_into_terms(spark):
+    rows = [offer(i, str(i), f"partout mot{i % 7}", company=("Grand", "", f"Petit {i}")[i % 3]) for i in range(90)]
+    terms = description_terms(clean_offers(raw_frame(spark, rows)), task_offers=8)  # "Grand" and offers without employer are spread
+    plan = terms._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("RepartitionByExpression [employer") and plan.count("regexp_extract_all") == 1
+    got = {r.term: (r.nb_offres, r.nb_companies) for r in terms.collect()}
+    assert got["partout"] == (90, 31) and len(got) == 15
+    for k in range(7):
+        users = {i for i in range(90) if i % 7 == k}
+        assert got[f"mot{k}"] == got[f"partout mot{k}"] == (len(users), 1 + sum(i % 3 == 2 for i in users))
