@@ -29,6 +29,8 @@ BINS, BANDS, ROWS = 256, 42, 6
 HUBS, MORE_HUBS, MOST_HUBS = 2, 8, 999
 #: Members of a bucket that one task compares with the hubs at a time, about.
 BLOCK_MEMBERS = 512
+#: 64-bit numbers in the parities of a text's shingles.
+PARITY_WORDS = 16
 
 
 def bin_minima(sets: Words) -> np.ndarray:
@@ -58,6 +60,17 @@ def band_keys(minima: np.ndarray) -> np.ndarray:
     return mixed((banded * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * np.uint64(BASE))
 
 
+def parities(sets: Words) -> np.ndarray:
+    """For each text and each of PARITY_WORDS * 64 groups of shingles one bit: whether the text has an odd number of them.
+
+    A shingle that only one of two texts has changes one bit, so they differ in at least as many shingles as bits.
+    """
+    bits = np.zeros(len(sets.counts) * PARITY_WORDS, np.uint64)
+    groups = sets.hashes % np.uint64(PARITY_WORDS * 64)
+    np.bitwise_xor.at(bits, sets.owners * PARITY_WORDS + (groups >> np.uint64(6)).astype(np.int64), np.uint64(1) << (groups & np.uint64(63)))
+    return bits.reshape(-1, PARITY_WORDS)
+
+
 def set_sums(sets: Words, salt: int) -> np.ndarray:
     sums = np.zeros(len(sets.hashes) + 1, np.uint64)
     np.cumsum(mixed(sets.hashes + np.uint64(salt)), out=sums[1:])
@@ -65,21 +78,22 @@ def set_sums(sets: Words, salt: int) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the key of the shingle set in two halves, and the keys of its bands."""
+    """``doc_id``, ``n_shingles``, the key of the shingle set in two halves, the keys of its bands, and its parities."""
+
+    def lists(rows: np.ndarray) -> pa.Array:
+        ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.view(np.int64).ravel()))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place, data, at in blocks(batch["text"]):
                 sets = distinct(shingles_of(words_of(data, at), words))
-                keys = band_keys(bin_minima(sets)).view(np.int64)
-                bands = pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel())
-                )
-                ids = batch["doc_id"].slice(place.start, len(keys))
-                columns = [ids, pa.array(sets.counts), pa.array(set_sums(sets, 1)), pa.array(set_sums(sets, 2)), bands]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "key2", "bands"])
-
-    schema = "doc_id long, n_shingles long, key long, key2 long, bands array<long>"
+                ids = batch["doc_id"].slice(place.start, len(sets.counts))
+                columns = [ids, pa.array(sets.counts), pa.array(set_sums(sets, 1)), pa.array(set_sums(sets, 2))]
+                columns += [lists(band_keys(bin_minima(sets))), lists(parities(sets))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "key2", "bands", "parities"])
+
+    schema = "doc_id long, n_shingles long, key long, key2 long, bands array<long>, parities array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
@@ -87,19 +101,21 @@ def star_candidates(members: DataFrame, hubs: DataFrame, percent: int) -> DataFr
     """Pairs ``a`` < ``b`` of a hub and a member of its bucket that are in different components.
 
     Pairs are left out if one has too few shingles to share ``percent`` percent with the other, or too
-    few in ``common`` with all others.
+    few in ``common`` with all others, or if their parities show that they differ in too many.
     """
     parts = F.ceil(F.col("count") / BLOCK_MEMBERS)
     dealt = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
     spread = hubs.select(
         "band", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
         F.col("doc_id").alias("hub"), F.col("component").alias("hub_component"), F.col("n_shingles").alias("hub_shingles"),
-        F.col("common").alias("hub_common"),
+        F.col("common").alias("hub_common"), F.col("parities").alias("hub_parities"),
     )
     fewer, more = F.least("n_shingles", "hub_shingles"), F.greatest("n_shingles", "hub_shingles")
     enough = (100 + percent) * F.least("common", "hub_common") >= percent * (fewer + more)
+    changed = (F.bit_count(F.col("parities")[i].bitwiseXOR(F.col("hub_parities")[i])) for i in range(PARITY_WORDS))
+    alike = F.coalesce((100 + percent) * sum(changed, F.lit(0)) <= (100 - percent) * (fewer + more), F.lit(True))
     apart = F.col("component") != F.col("hub_component")
-    pairs = dealt.join(spread, ["band", "part"]).where(apart & (100 * fewer >= percent * more) & enough)
+    pairs = dealt.join(spread, ["band", "part"]).where(apart & (100 * fewer >= percent * more) & enough & alike)
     return pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
 
@@ -109,17 +125,24 @@ def linked(docs: DataFrame, representatives: DataFrame, words: int, percent: int
     In each round the hubs of a bucket are compared with all its other members and then leave it.
     A bucket is done when the members left in it are in one component.
     """
+
+    def partners(members: DataFrame) -> DataFrame:
+        found = representatives.select("doc_id", "parities").join(with_partner(docs, members, words, percent), "doc_id")
+        found = found.groupBy("doc_id", "common").agg(F.min("parities").alias("parities"), F.max("parities").alias("last"))
+        # Parities of an id that stands for several texts rule nothing out.
+        return found.select("doc_id", "common", F.when(F.col("parities") == F.col("last"), F.col("parities")).alias("parities"))
+
     banded = representatives.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").count().where("count > 1"), "buckets")
     members = banded.join(shared, "band").withColumns({"component": F.col("doc_id"), "turn": F.lit(1)})
     members = stored(members, "members")
-    members = in_open_buckets(members.join(with_partner(docs, members, words, percent), "doc_id")).drop("turn")
+    members = in_open_buckets(members.join(partners(members), "doc_id")).drop("turn")
     degrees = stored(members.groupBy("doc_id").agg((-F.sum("count")).alias("turn")), "degrees")
     ranked, most, compared, found = members.join(degrees, "doc_id"), HUBS, None, None
     by_turn = Window.partitionBy("band").orderBy("turn", "doc_id")
     while True:
         hubs = ranked.withColumn("rank", F.row_number().over(by_turn)).where(F.col("rank") <= most)
-        hubs = stored(hubs.select("band", "doc_id", "count", "component", "n_shingles", "common"), "hubs")
+        hubs = stored(hubs.select("band", "doc_id", "count", "component", "n_shingles", "common", "parities"), "hubs")
         candidates = star_candidates(members, hubs, percent)
         if compared is not None:
             candidates = candidates.join(compared, ["a", "b"], "left_anti")
@@ -140,7 +163,7 @@ def linked(docs: DataFrame, representatives: DataFrame, words: int, percent: int
         members = in_open_buckets(left)
         if members.isEmpty():
             return found
-        members = in_open_buckets(members.join(with_partner(docs, members, words, percent), "doc_id"))
+        members = in_open_buckets(members.join(partners(members), "doc_id"))
         if members.isEmpty():
             return found
         ranked = members
@@ -245,7 +268,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketched = stored(sketches(docs, words), "sketches")
     classes = sketched.where("n_shingles > 0").groupBy("key", "key2", "n_shingles").agg(F.min("doc_id").alias("first"))
     classes = stored(classes, "classes")
-    representatives = sketched.select("doc_id", "n_shingles", "bands").join(
+    representatives = sketched.select("doc_id", "n_shingles", "bands", "parities").join(
         classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"
     )
     found = linked(docs, representatives, words, percent)
@@ -255,7 +278,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         ),
         "reached",
     )
-    joined = sketched.drop("bands").join(reached, ["key", "key2", "n_shingles"], "left")
+    joined = sketched.drop("bands", "parities").join(reached, ["key", "key2", "n_shingles"], "left")
     component = F.coalesce("component", "doc_id")
     return joined.select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")

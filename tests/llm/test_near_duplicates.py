@@ -8,6 +8,7 @@ import numpy as np
 from offerlens.llm import near_duplicates as module
 from offerlens.llm import words
 from offerlens.llm.near_duplicates import components, near_duplicates
+from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -89,6 +90,19 @@ def test_a_large_group_is_compared_in_proportion(spark, monkeypatch):
     assert compared[400] <= 8 * max(compared[100], 50)
 
 
+def test_pairs_that_differ_too_much_are_no_candidates(spark):
+    # Made-up copies of one text, with 3 or 20 of its 300 words changed.
+    words = [f"o{i}" for i in range(300)]
+    changed = {1: 3, 2: 3, 3: 20, 4: 20, 5: 20}
+    texts = {0: " ".join(words)} | {i: " ".join(f"{w}x{i}" if k % (300 // n) == i else w for k, w in enumerate(words)) for i, n in changed.items()}
+    found = module.sketches(spark.createDataFrame([*texts.items()], "doc_id long, text string"), 3)
+    parities = F.when(F.col("doc_id") != 5, F.col("parities")).alias("parities")
+    members = found.selectExpr("1L AS band", "doc_id", "n_shingles", "6L AS count", "doc_id AS component", "n_shingles AS common", "parities")
+    members = members.select("band", "doc_id", "n_shingles", "count", "component", "common", parities)
+    pairs = module.star_candidates(members, members.where("doc_id = 0"), 85).collect()
+    assert {(r.a, r.b) for r in pairs} == {(0, 1), (0, 2), (0, 5)}  # without parities, 5 is compared in full
+
+
 def test_long_texts_are_hashed_like_short_ones(monkeypatch):
     data = np.frombuffer(" ".join(["Word", "é", "x" * 90, "a"] * 50).encode(), np.uint8)
     at = np.array([0, 0, 1000, len(data)])
