@@ -3,12 +3,12 @@
 Documents with the same shingles form one class. The least member stands for its class in
 everything that follows. One-permutation hashing splits the range of hash values into bins and
 keeps the least shingle of each; empty bins borrow from others by a fixed sequence of bins (an
-optimal densification). Representatives that agree on a band of bins share a bucket. A bucket
-is first searched as stars around the few members that share most buckets with others, which in
-a group of edited copies is the original, so candidates grow with the members and not with their
-pairs. Members that share too few shingles with all others together have no partner left and leave.
-The others, as far as they are still in different groups, are searched around new hubs, until every
-pair of a bucket is linked, directly or through others, or ruled out. Every candidate is confirmed on
+optimal densification). Representatives that agree on a band of bins share a bucket. Members that
+share too few shingles with all others together have no partner and leave. A bucket is first
+searched as stars around the few members that share most buckets with others, which in a group of
+edited copies is the original, so candidates grow with the members and not with their pairs. Members
+that are still outside the largest group of their bucket become hubs in turn, until every pair of a
+bucket is linked, directly or through others, or ruled out. Every candidate is confirmed on
 full shingle sets.
 """
 
@@ -122,28 +122,36 @@ def star_candidates(members: DataFrame, hubs: DataFrame, percent: int) -> DataFr
 def linked(docs: DataFrame, representatives: DataFrame, words: int, percent: int) -> DataFrame:
     """``id`` and ``component`` of the representatives that are linked with others.
 
-    In each round the hubs of a bucket are compared with all its other members and then leave it.
-    A bucket is done when the members left in it are in one component.
+    In each round the hubs of a bucket are compared with all its other members. The members of its
+    largest component are linked already, so only those outside it become hubs, and a bucket is
+    done when each of them has been one. Members stay one row each, with the list of their buckets.
     """
-
-    def partners(members: DataFrame) -> DataFrame:
-        found = representatives.select("doc_id", "parities").join(with_partner(docs, members, words, percent), "doc_id")
-        found = found.groupBy("doc_id", "common").agg(F.min("parities").alias("parities"), F.max("parities").alias("last"))
-        # Parities of an id that stands for several texts rule nothing out.
-        return found.select("doc_id", "common", F.when(F.col("parities") == F.col("last"), F.col("parities")).alias("parities"))
-
     banded = representatives.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").count().where("count > 1"), "buckets")
-    members = banded.join(shared, "band").withColumns({"component": F.col("doc_id"), "turn": F.lit(1)})
-    members = stored(members, "members")
-    members = in_open_buckets(members.join(partners(members), "doc_id")).drop("turn")
-    degrees = stored(members.groupBy("doc_id").agg((-F.sum("count")).alias("turn")), "degrees")
-    ranked, most, compared, found = members.join(degrees, "doc_id"), HUBS, None, None
+    shared = banded.groupBy("band").agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest")).where("count > 1")
+    sizes = banded.join(stored(shared, "buckets"), "band").groupBy("doc_id", "n_shingles").agg(
+        F.min("smallest").alias("smallest"), (-F.sum("count")).alias("turn")
+    )
+    partners = with_partner(docs, stored(sizes, "sharing"), words, percent)
+    known = representatives.select("doc_id", "parities").join(partners, "doc_id").groupBy("doc_id").agg(
+        F.max("common").alias("common"), F.min("turn").alias("turn"), F.min("parities").alias("parities"), F.max("parities").alias("last")
+    )
+    # Parities of an id that stands for several texts rule nothing out.
+    known = known.withColumn("parities", F.when(F.col("parities") == F.col("last"), F.col("parities"))).drop("last")
+    members = stored(representatives.select("doc_id", "n_shingles", "bands").join(known, "doc_id"), "members")
+    labelled = members.withColumn("component", F.col("doc_id"))
+    most, compared, done, found = HUBS, None, None, None
     by_turn = Window.partitionBy("band").orderBy("turn", "doc_id")
     while True:
-        hubs = ranked.withColumn("rank", F.row_number().over(by_turn)).where(F.col("rank") <= most)
+        placed = labelled.withColumn("band", F.explode("bands")).drop("bands")
+        outside = outside_largest(placed)
+        if done is not None:
+            outside = outside.join(done, ["band", "doc_id"], "left_anti")
+        hubs = outside.withColumn("rank", F.rank().over(by_turn)).where(F.col("rank") <= most)
         hubs = stored(hubs.select("band", "doc_id", "count", "component", "n_shingles", "common", "parities"), "hubs")
-        candidates = star_candidates(members, hubs, percent)
+        if found is not None and hubs.isEmpty():
+            return found
+        done = hubs.select("band", "doc_id") if done is None else done.union(hubs.select("band", "doc_id"))
+        candidates = star_candidates(placed.join(hubs.select("band", "count").distinct(), "band"), hubs, percent)
         if compared is not None:
             candidates = candidates.join(compared, ["a", "b"], "left_anti")
         candidates = stored(candidates, "candidates")
@@ -155,32 +163,29 @@ def linked(docs: DataFrame, representatives: DataFrame, words: int, percent: int
             found = components(links.union(found.where("id != component").select("component", "id").toDF("a", "b")))
         # Small components go first: once they have been compared, only one large component is left.
         sizes = found.groupBy("component").agg(F.count("*").alias("turn"))
-        labels = stored(found.join(sizes, "component").select(F.col("id").alias("doc_id"), "component", "turn"), "labels")
-        left = members.select("band", "doc_id", "n_shingles").join(hubs.select("band", "doc_id"), ["band", "doc_id"], "left_anti")
-        left = left.join(labels, "doc_id", "left").select(
-            "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), F.coalesce("turn", F.lit(1)).alias("turn")
+        labels = found.join(sizes, "component").select(F.col("id").alias("doc_id"), "component", "turn")
+        labelled = members.drop("turn").join(labels, "doc_id", "left").withColumns(
+            {"component": F.coalesce("component", "doc_id"), "turn": F.coalesce("turn", F.lit(1))}
         )
-        members = in_open_buckets(left)
-        if members.isEmpty():
-            return found
-        members = in_open_buckets(members.join(partners(members), "doc_id"))
-        if members.isEmpty():
-            return found
-        ranked = members
+        labelled = stored(labelled, "labelled")
         most = min(most * MORE_HUBS, MOST_HUBS)
 
 
-def in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, with the number of members in ``count``."""
-    members = members.drop("count")
-    buckets = members.groupBy("band").agg(F.count("*").alias("count"), F.min("component").alias("least"), F.max("component").alias("last"))
-    return stored(members.join(buckets.where("least < last").select("band", "count"), "band"), "members")
+def outside_largest(placed: DataFrame) -> DataFrame:
+    """The members outside the largest component of their bucket, with the number of its members in ``count``."""
+    largest = F.max(F.struct("turn", "component"))["component"].alias("largest")
+    buckets = placed.groupBy("band").agg(
+        F.count("*").alias("count"), F.min("component").alias("least"), F.max("component").alias("last"), largest
+    )
+    buckets = buckets.where("least < last").select("band", "count", "largest")
+    return placed.join(buckets, (placed["band"] == buckets["band"]) & (F.col("component") != F.col("largest"))).drop(buckets["band"], "largest")
 
 
-def with_partner(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id`` of the members that may share ``percent`` percent of all shingles with another one.
+def with_partner(docs: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of ``sizes`` whose ``doc_id`` may share ``percent`` percent of all shingles with another one.
 
-    ``common`` is the number of their shingles that stand in any other member.
+    ``smallest`` is the least number of shingles in the buckets of a member, and ``common``, which is
+    added, the number of its shingles that stand in any other member.
 
     Sets of x and y shingles need percent / (100 + percent) * (x + y) in common. A member has no more in
     common with another than the shingles that stand in any other member, and y is at least ``percent``
@@ -195,9 +200,6 @@ def with_partner(docs: DataFrame, members: DataFrame, words: int, percent: int)
                 owners = batch["doc_id"].slice(place.start, len(sets.counts)).take(pa.array(sets.owners))
                 yield pa.RecordBatch.from_arrays([owners, pa.array(sets.hashes.view(np.int64))], ["doc_id", "shingle"])
 
-    smallest = members.groupBy("band").agg(F.min("n_shingles").alias("smallest"))
-    sizes = members.join(smallest, "band").groupBy("doc_id", "n_shingles").agg(F.min("smallest").alias("smallest"))
-    sizes = stored(sizes, "open-members")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(sizes.select("doc_id"), "doc_id", "left_semi")
     holders = texts.mapInArrow(list_shingles, "doc_id long, shingle long").groupBy("shingle").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")
@@ -206,7 +208,7 @@ def with_partner(docs: DataFrame, members: DataFrame, words: int, percent: int)
     common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
     partner = F.greatest(percent * F.col("n_shingles"), 100 * F.col("smallest"))
     enough = 100 * (100 + percent) * common >= percent * (100 * F.col("n_shingles") + partner)
-    return stored(sizes.join(own, "doc_id", "left").where(enough).select("doc_id", common.alias("common")), "with-partner")
+    return stored(sizes.join(own, "doc_id", "left").where(enough).select("doc_id", "turn", common.alias("common")), "with-partner")
 
 
 def confirmed(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:

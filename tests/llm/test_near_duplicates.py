@@ -90,6 +90,27 @@ def test_a_large_group_is_compared_in_proportion(spark, monkeypatch):
     assert compared[400] <= 8 * max(compared[100], 50)
 
 
+def test_linked_members_are_not_compared_again(spark, monkeypatch):
+    # Made-up near copies of one text: 40 have 3 of its 300 words changed, and 4 have 14, too many to be linked,
+    # but each of these changes stands in two of them.
+    rounds = []
+    real = module.star_candidates
+
+    def listing(members, hubs, percent):
+        rounds.append({r.doc_id for r in hubs.select("doc_id").distinct().collect()})
+        return real(members, hubs, percent)
+
+    monkeypatch.setattr(module, "star_candidates", listing)
+    texts = {0: " ".join(f"o{k}" for k in range(300))}
+    for i in range(1, 41):
+        texts[i] = " ".join(f"o{k}x{i}" if k % 100 == 2 * i else f"o{k}" for k in range(300))
+    for i in range(4):
+        texts[41 + i] = " ".join(f"o{k}y" if k < 280 and k % 10 == 0 and k // 10 % 4 in (i, (i + 1) % 4) else f"o{k}" for k in range(300))
+    rows = near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts, 3, 85)
+    assert len(rounds) > 1 and set().union(*rounds[1:]) <= {41, 42, 43, 44}
+
+
 def test_pairs_that_differ_too_much_are_no_candidates(spark):
     # Made-up copies of one text, with 3 or 20 of its 300 words changed.
     words = [f"o{i}" for i in range(300)]
